@@ -16,7 +16,7 @@ Rules applied to every export:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One field: a double-quoted span (doubled quotes allowed inside) or a run of
@@ -51,9 +51,14 @@ def split_fields(line: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """Strip one pair of surrounding double quotes and undouble inner quotes."""
-    inner = F.regexp_extract(field, r'^"(.*)"$', 1)
-    return F.when(field.rlike(r'^".*"$'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """Strip one pair of surrounding double quotes and undouble inner quotes.
+
+    Uses only prefix, suffix and substring tests, so it is cheap when
+    ``field`` is a column reference.
+    """
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    inner = F.substring(field, F.lit(2), F.length(field) - 2)
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def field_text(field: Column) -> Column:
@@ -136,3 +141,41 @@ def noise_line(line: Column) -> Column:
 def has_header_field(fields: Column, token: str) -> Column:
     """True when any trimmed, unquoted field equals the header token."""
     return F.exists(fields, lambda f: number_text(f) == F.lit(token))
+
+
+def typed_frame(df: DataFrame, fields_col: str, layout_fields, keep: list[str]) -> DataFrame:
+    """Type the raw ``fields`` array of each line into one column per layout field.
+
+    Each step is its own projection over the previous step's columns, so every
+    intermediate text (trimmed, unquoted, validated) is computed once per field;
+    written as one nested expression, the intermediate texts would be
+    recomputed for every reference.
+    """
+    n = len(layout_fields)
+    kinds = [kind for _, kind in layout_fields]
+    keep_cols = [F.col(c) for c in keep]
+
+    def step(frame: DataFrame, build) -> DataFrame:
+        return frame.select(*keep_cols, *[build(i, F.col(f"_f{i}")).alias(f"_f{i}") for i in range(n)])
+
+    frame = df.select(*keep_cols, *[F.get(F.col(fields_col), i).alias(f"_f{i}") for i in range(n)])
+    frame = step(frame, lambda i, c: c if kinds[i] == "text" else F.trim(c))
+    frame = step(frame, lambda i, c: unquote(c))
+    frame = step(frame, lambda i, c: F.nullif(c, F.lit("")) if kinds[i] == "text" else F.trim(c))
+
+    def candidate(i: int, c: Column) -> Column:
+        if kinds[i] == "double":
+            return F.when(c.rlike(DOUBLE_PATTERN), c.try_cast("double"))
+        if kinds[i] in ("int", "bigint"):
+            integer_part = F.regexp_extract(c, r"^([+-]?[0-9]+)", 1)
+            return F.when(c.rlike(WHOLE_DECIMAL_PATTERN), integer_part.try_cast(kinds[i]))
+        return c
+
+    frame = step(frame, candidate)
+    frame = step(
+        frame,
+        lambda i, c: F.when(F.abs(c) < F.lit(float("inf")), c) if kinds[i] == "double" else c,
+    )
+    return frame.select(
+        *keep_cols, *[F.col(f"_f{i}").alias(name) for i, (name, _) in enumerate(layout_fields)]
+    )

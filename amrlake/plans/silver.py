@@ -24,7 +24,7 @@ from amrlake.functions.parsing import (
     noise_line,
     repair_unicode_escapes,
     split_fields,
-    typed_field,
+    typed_frame,
     unquote,
 )
 from amrlake.operators.fill import forward_fill
@@ -39,6 +39,7 @@ from amrlake.plans.layouts import (
     Layout,
 )
 from amrlake.sources.landing import file_name, name_specimen, name_year_between, read_lines
+from amrlake.sources.storage import write_and_publish
 
 STATS_COLUMNS = [name for name, _ in STATS_FIELDS]
 
@@ -72,17 +73,38 @@ LINEAGE = ["file_path", "line_no"]
 
 
 def export_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Lines of the layout's files, with their raw fields split out."""
-    named = lines.where(layout.name_test(file_name(F.col("file_path"))))
-    return named.withColumn("fields", split_fields(F.col("value")))
+    """Lines of the layout's files, with their raw fields split out.
+
+    The split is produced by a generator over a one-element array, so it is
+    computed once per line: later filters on the fields cannot be pushed below
+    it, which would otherwise repeat the split inside every predicate.
+    """
+    named = spread(lines.where(layout.name_test(file_name(F.col("file_path")))))
+    return named.select("*", F.explode(F.array(split_fields(F.col("value")))).alias("fields"))
+
+
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread lines over all cores when the scan yields fewer tasks than cores.
+
+    Parsing is CPU-bound while a Parquet file is split only at row groups, so a
+    few large files can leave most cores idle. Lines are hashed on their key,
+    which is deterministic and spreads even a single huge file evenly. With
+    enough scan tasks (the usual case on a cluster) nothing is shuffled.
+    """
+    if lines.isStreaming:
+        return lines
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores, "file_path", "line_no")
 
 
 def kept_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Lines that survive noise and header removal (titles included for indicators)."""
-    parsed = export_lines(lines, layout)
-    return parsed.where(
-        ~noise_line(F.col("value")) & ~has_header_field(F.col("fields"), layout.header_token)
-    )
+    parsed = export_lines(lines.where(~noise_line(F.col("value"))), layout)
+    token = layout.header_token
+    is_header = F.col("value").contains(token) & has_header_field(F.col("fields"), token)
+    return parsed.where(~is_header)
 
 
 def data_lines(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -90,16 +112,14 @@ def data_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     return kept_lines(lines, layout).where(F.size("fields") > 1)
 
 
-def typed_columns(layout: Layout) -> list:
-    return [
-        typed_field(F.get(F.col("fields"), index), kind).alias(name)
-        for index, (name, kind) in enumerate(layout.fields)
-    ]
+def typed_rows(df: DataFrame, layout: Layout, keep: list[str] | None = None) -> DataFrame:
+    """The layout's typed columns (plus ``keep``) from lines carrying ``fields``."""
+    return typed_frame(df, "fields", layout.fields, list(LINEAGE if keep is None else keep))
 
 
 def country_coverage_rows(lines: DataFrame) -> DataFrame:
     """Silver coverage rows plus their source ``file_path`` and ``line_no``."""
-    rows = data_lines(lines, COUNTRY_COVERAGE).select(*LINEAGE, *typed_columns(COUNTRY_COVERAGE))
+    rows = typed_rows(data_lines(lines, COUNTRY_COVERAGE), COUNTRY_COVERAGE)
     name = file_name(F.col("file_path"))
     return rows.select(
         *LINEAGE,
@@ -116,7 +136,7 @@ def country_coverage_rows(lines: DataFrame) -> DataFrame:
 
 
 def specimen_coverage_rows(lines: DataFrame) -> DataFrame:
-    rows = data_lines(lines, SPECIMEN_COVERAGE).select(*LINEAGE, *typed_columns(SPECIMEN_COVERAGE))
+    rows = typed_rows(data_lines(lines, SPECIMEN_COVERAGE), SPECIMEN_COVERAGE)
     return rows.select(
         *LINEAGE,
         "year",
@@ -127,15 +147,15 @@ def specimen_coverage_rows(lines: DataFrame) -> DataFrame:
 
 
 def pathogen_antibiotic_rows(lines: DataFrame) -> DataFrame:
-    return data_lines(lines, PATHOGEN_ANTIBIOTIC).select(*LINEAGE, *typed_columns(PATHOGEN_ANTIBIOTIC))
+    return typed_rows(data_lines(lines, PATHOGEN_ANTIBIOTIC), PATHOGEN_ANTIBIOTIC)
 
 
 def pathogen_infection_rows(lines: DataFrame) -> DataFrame:
-    return data_lines(lines, PATHOGEN_INFECTION).select(*LINEAGE, *typed_columns(PATHOGEN_INFECTION))
+    return typed_rows(data_lines(lines, PATHOGEN_INFECTION), PATHOGEN_INFECTION)
 
 
 def reporting_status_rows(lines: DataFrame) -> DataFrame:
-    return data_lines(lines, REPORTING_STATUS).select(*LINEAGE, *typed_columns(REPORTING_STATUS))
+    return typed_rows(data_lines(lines, REPORTING_STATUS), REPORTING_STATUS)
 
 
 def indicator_rows(lines: DataFrame, block_size: int | None = None) -> DataFrame:
@@ -149,7 +169,7 @@ def indicator_rows(lines: DataFrame, block_size: int | None = None) -> DataFrame
     kwargs = {} if block_size is None else {"block_size": block_size}
     filled = forward_fill(kept, "file_path", "line_no", is_title, title_text, "indicator", **kwargs)
     rows = filled.where(F.size("fields") > 1)
-    return rows.select(*LINEAGE, "indicator", *typed_columns(INDICATORS))
+    return typed_rows(rows, INDICATORS, LINEAGE + ["indicator"])
 
 
 ROW_BUILDERS = {
@@ -198,3 +218,40 @@ def raw_country(lines: DataFrame) -> DataFrame:
     return data_lines(lines, COUNTRY_COVERAGE).select(
         *LINEAGE, F.nullif(unquote(F.get(F.col("fields"), 0)), F.lit("")).alias("raw_country")
     )
+
+
+# Jobs: each cleans one export kind from the landing zone and writes its Silver table.
+
+
+def _clean(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    return write_and_publish(spark, silver_rows(spark, source_dir, table), "silver", table)
+
+
+def clean_country_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-year, per-specimen country coverage exports -> Silver ``coverage_maps``."""
+    return _clean(spark, source_dir, "coverage_maps")
+
+
+def clean_specimen_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Specimen-level coverage summaries -> Silver ``infection_type_macro_coverage``."""
+    return _clean(spark, source_dir, "infection_type_macro_coverage")
+
+
+def clean_pathogen_antibiotic(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pathogen-by-antibiotic resistance exports -> Silver ``pathogen_antibiotic_coverage``."""
+    return _clean(spark, source_dir, "pathogen_antibiotic_coverage")
+
+
+def clean_pathogen_infection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Infection-type-by-pathogen exports -> Silver ``pathogen_infection_coverage``."""
+    return _clean(spark, source_dir, "pathogen_infection_coverage")
+
+
+def clean_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sectioned implementation-indicator exports -> long Silver ``system_indicators``."""
+    return _clean(spark, source_dir, "system_indicators")
+
+
+def clean_reporting_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly CTA enrolment and reporting counts -> Silver ``cta_reporting_status``."""
+    return _clean(spark, source_dir, "cta_reporting_status")

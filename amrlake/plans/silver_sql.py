@@ -60,7 +60,7 @@ def sql_repair(s: str) -> str:
     )
 
 
-FILE_NAME = "regexp_extract(file_path, '([^/]*)$', 1)"
+FILE_NAME = "split_part(file_path, '/', -1)"
 
 NAME_TESTS = {
     "country_coverage": f"starts_with({FILE_NAME}, 'Global maps ')",

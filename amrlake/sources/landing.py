@@ -59,7 +59,7 @@ def read_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def file_name(path: Column) -> Column:
     """Text after the last '/' of a path."""
-    return F.regexp_extract(path, r"([^/]*)$", 1)
+    return F.substring_index(path, "/", -1)
 
 
 def path_segment(path: Column, index: int) -> Column:

@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Session setting that overrides where the library writes its tables.
 LAKE_ROOT_CONF = "spark.amrlake.root"
@@ -77,3 +78,46 @@ def publish(spark: SparkSession, pointer_path: str, root: str) -> None:
 def published_root(spark: SparkSession, pointer_path: str) -> str | None:
     rows = spark.read.text(pointer_path).take(1)
     return rows[0][0] if rows else None
+
+
+CATALOG = "_catalog"
+
+
+def publish_table(spark: SparkSession, layer: str, name: str, path: str) -> None:
+    """Record ``path`` as the current version of ``layer.name``.
+
+    The catalog is append-only: each publication adds one small file, so a
+    reader sees either the old or the new version, and nothing is deleted.
+    """
+    entry = spark.createDataFrame(
+        [(layer, name, path, uuid.uuid4().hex)], "layer string, table_name string, path string, entry string"
+    ).withColumn("published_at", F.current_timestamp())
+    entry.coalesce(1).write.mode("append").parquet(f"{lake_root(spark)}/{CATALOG}")
+
+
+def current_path(spark: SparkSession, layer: str, name: str) -> str | None:
+    """Path of the most recently published version of ``layer.name``."""
+    catalog = spark.read.parquet(f"{lake_root(spark)}/{CATALOG}")
+    latest = (
+        catalog.where((F.col("layer") == layer) & (F.col("table_name") == name))
+        .orderBy(F.col("published_at").desc(), F.col("entry").desc())
+        .select("path")
+        .take(1)
+    )
+    return latest[0][0] if latest else None
+
+
+def write_and_publish(
+    spark: SparkSession,
+    df: DataFrame,
+    layer: str,
+    name: str,
+    partition_by: list[str] | None = None,
+    root: str | None = None,
+) -> DataFrame:
+    """Write ``df`` as a new version of ``layer.name``, publish it and return it read back."""
+    root = root or new_run_root(spark, layer)
+    path = f"{root}/{name}"
+    overwrite_table(df, path, partition_by)
+    publish_table(spark, layer, name, path)
+    return spark.read.parquet(path).select(*df.columns)
