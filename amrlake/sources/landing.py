@@ -103,3 +103,20 @@ def scan_text_exports(spark: SparkSession, path: str) -> DataFrame:
         F.row_number().over(order).cast("long").alias("line_no"),
         "value",
     )
+
+
+def stream_table(spark: SparkSession, source_dir: str, table: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A landing table as a stream of newly arriving Parquet files.
+
+    A table stored as a folder is streamed as it is; a table stored as a single
+    file is streamed from its folder, restricted to that file's name.
+    """
+    path = table_path(source_dir, table)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{table}.parquet")
+    if single_file:
+        return reader.option("pathGlobFilter", f"{table}.parquet").parquet(source_dir)
+    return reader.parquet(path)
