@@ -165,9 +165,13 @@ def typed_frame(df: DataFrame, fields_col: str, layout_fields, keep: list[str])
 
     def candidate(i: int, c: Column) -> Column:
         if kinds[i] == "double":
-            return F.when(c.rlike(DOUBLE_PATTERN), c.try_cast("double"))
+            # Only digits, signs, a point and an exponent may reach the cast, so
+            # suffixed (12d), hexadecimal and named (NaN, Infinity) forms stay NULL;
+            # the cast itself rejects misplaced characters.
+            plain_chars = (F.translate(c, "0123456789+-.eE", "") == "") & (c != "-")
+            return F.when(plain_chars, c.try_cast("double"))
         if kinds[i] in ("int", "bigint"):
-            integer_part = F.regexp_extract(c, r"^([+-]?[0-9]+)", 1)
+            integer_part = F.substring_index(c, ".", 1)
             return F.when(c.rlike(WHOLE_DECIMAL_PATTERN), integer_part.try_cast(kinds[i]))
         return c
 

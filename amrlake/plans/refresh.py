@@ -45,7 +45,7 @@ def write_silver(spark: SparkSession, source_dir: str, root: str) -> list[tuple[
 
 def write_gold(spark: SparkSession, silver_root: str, root: str, start: int = WINDOW_START, end: int = WINDOW_END) -> list[tuple[str, int]]:
     """Build the ten Gold tables from written Silver tables; rows written per table."""
-    star = Star(SilverTables.from_root(spark, silver_root), start, end)
+    star = Star(SilverTables.from_root(spark, silver_root), start, end, silver_is_computed=False)
     counts = []
     for name in DIMENSIONS:
         path = f"{root}/{name}"

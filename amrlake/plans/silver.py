@@ -89,12 +89,11 @@ def spread(lines: DataFrame) -> DataFrame:
     Parsing is CPU-bound while a Parquet file is split only at row groups, so a
     few large files can leave most cores idle. Lines are hashed on their key,
     which is deterministic and spreads even a single huge file evenly. With
-    enough scan tasks (the usual case on a cluster) nothing is shuffled.
+    enough scan tasks (the usual case on a cluster) nothing is shuffled. A
+    micro-batch of a stream holds few files, so stream lines are always spread.
     """
-    if lines.isStreaming:
-        return lines
     cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
+    if not lines.isStreaming and lines.rdd.getNumPartitions() >= cores:
         return lines
     return lines.repartition(cores, "file_path", "line_no")
 

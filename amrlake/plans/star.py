@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from amrlake.operators.keys import Dimension, dense_keys
 from amrlake.operators.lookup import lookup_key
 from amrlake.plans.silver import SilverTables
-from amrlake.sources.storage import write_and_publish
+from amrlake.sources.storage import checkpoint_dir, write_and_publish
 
 # Default reporting window, both ends included.
 WINDOW_START = 2019
@@ -49,11 +49,18 @@ def year_range(spark: SparkSession, start: int, end: int) -> DataFrame:
 class Star:
     """Dimensions and facts over a set of Silver tables, built on first use."""
 
-    def __init__(self, silver: SilverTables, start: int = WINDOW_START, end: int = WINDOW_END):
-        self.silver = silver
+    def __init__(
+        self,
+        silver: SilverTables,
+        start: int = WINDOW_START,
+        end: int = WINDOW_END,
+        silver_is_computed: bool = True,
+    ):
+        self.silver = SilverTables(**dict(silver.items()))
         self.start = start
         self.end = end
         self.spark = silver.coverage_maps.sparkSession
+        self.silver_is_computed = silver_is_computed
 
     @classmethod
     def from_landing(cls, spark: SparkSession, source_dir: str, start: int = WINDOW_START, end: int = WINDOW_END) -> "Star":
@@ -65,21 +72,35 @@ class Star:
     def dim_year(self) -> DataFrame:
         return year_range(self.spark, self.start, self.end)
 
+    def shared(self, name: str) -> DataFrame:
+        """A Silver table that several dimensions and a fact read, cleaned only once.
+
+        The first dimension built from it writes the cleaned rows to the
+        checkpoint directory; later dimensions and the fact read those files
+        instead of parsing the landed lines again.
+        """
+        done = self.__dict__.setdefault("_shared", set())
+        if name not in done and self.silver_is_computed:
+            checkpoint_dir(self.spark)
+            setattr(self.silver, name, getattr(self.silver, name).checkpoint(eager=True))
+        done.add(name)
+        return getattr(self.silver, name)
+
     @cached_property
     def geography(self) -> Dimension:
-        return dense_keys(self.silver.coverage_maps, "country", "geography_id")
+        return dense_keys(self.shared("coverage_maps"), "country", "geography_id")
 
     @cached_property
     def infection(self) -> Dimension:
-        return dense_keys(self.silver.coverage_maps, "specimen", "infection_id")
+        return dense_keys(self.shared("coverage_maps"), "specimen", "infection_id")
 
     @cached_property
     def pathogen(self) -> Dimension:
-        return dense_keys(self.silver.pathogen_antibiotic_coverage, "pathogen", "pathogen_id")
+        return dense_keys(self.shared("pathogen_antibiotic_coverage"), "pathogen", "pathogen_id")
 
     @cached_property
     def antibiotic(self) -> Dimension:
-        rows = self.silver.pathogen_antibiotic_coverage.where(F.col("antibiotic") != "")
+        rows = self.shared("pathogen_antibiotic_coverage").where(F.col("antibiotic") != "")
         return dense_keys(rows, "antibiotic", "antibiotic_id")
 
     @property
@@ -124,15 +145,18 @@ class Star:
         which are exactly the rows with a non-empty antibiotic.
         """
         wanted = [k for k, _, _ in self.FACT_KEYS[name]] if keys is None else list(keys)
+        with_antibiotic = name == "fact_global_amr" and (keys is None or "antibiotic_id" in wanted)
+        # Build the dimensions first, so the fact reads the Silver rows they share.
+        dims = {key: getattr(self, attribute) for key, attribute, _ in self.FACT_KEYS[name] if key in wanted}
+        antibiotic = self.antibiotic if with_antibiotic else None
         rows = self.windowed(getattr(self.silver, self.FACT_SOURCES[name]))
-        if name == "fact_global_amr":
-            if keys is None or "antibiotic_id" in wanted:
-                rows = lookup_key(rows, self.antibiotic, "antibiotic", how="inner")
-            else:
-                rows = rows.where(F.col("antibiotic").isNotNull() & (F.col("antibiotic") != ""))
-        for key, attribute, column in self.FACT_KEYS[name]:
+        if with_antibiotic:
+            rows = lookup_key(rows, antibiotic, "antibiotic", how="inner")
+        elif name == "fact_global_amr":
+            rows = rows.where(F.col("antibiotic").isNotNull() & (F.col("antibiotic") != ""))
+        for key, _, column in self.FACT_KEYS[name]:
             if key in wanted:
-                rows = lookup_key(rows, getattr(self, attribute), column)
+                rows = lookup_key(rows, dims[key], column)
         columns = [c for c in TABLE_COLUMNS[name] if c in rows.columns]
         return rows.select(*columns)
 
