@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from amrlake.plans.audit_sql import AUDIT_SQL
 from amrlake.plans.reports_sql import REPORTS_SQL
 from amrlake.plans.silver_sql import SILVER_SQL
 from amrlake.plans.star_sql import STAR_SQL
@@ -19,4 +20,5 @@ ORACLE_SQL = {
     **{query: SILVER_SQL[table] for query, table in CLEANING_QUERIES.items()},
     **STAR_SQL,
     **REPORTS_SQL,
+    **AUDIT_SQL,
 }

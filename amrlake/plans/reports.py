@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from amrlake.functions.blank import safe_ratio
 from amrlake.functions.parsing import infection_type
-from amrlake.operators.lookup import attach_value
+from amrlake.operators.lookup import attach_value, sized
 from amrlake.plans import measures as M
 from amrlake.plans.star import WINDOW_END, WINDOW_START, Star
 
@@ -396,9 +396,8 @@ def missing_country_years(spark: SparkSession, source_dir: str) -> DataFrame:
     """Country, year and expected-specimen combinations with no coverage row at all."""
     star = _star(spark, source_dir)
     specimens = star.spark.createDataFrame([(code,) for code in EXPECTED_SPECIMENS], "specimen string")
-    specimen_keys = specimens.join(
-        F.broadcast(star.dim_infection), "specimen", "left"
-    )  # four rows; a code missing from the dimension keeps a NULL key
+    # Four rows; a code missing from the dimension keeps a NULL key.
+    specimen_keys = specimens.join(sized(star.infection), "specimen", "left")
     roster = (
         M.country_year_roster(star)
         .withColumn("specimen", F.explode(F.array(*[F.lit(code) for code in EXPECTED_SPECIMENS])))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import duckdb
@@ -35,6 +36,8 @@ def _norm(value):
         if isinstance(value, float) and math.isnan(value):
             return None
         return round(float(value), 6)
+    if isinstance(value, datetime.date) and not isinstance(value, datetime.datetime):
+        return datetime.datetime(value.year, value.month, value.day)
     if isinstance(value, pd.Timestamp):
         value = value.tz_localize(None) if value.tzinfo else value
         return value.to_pydatetime()
