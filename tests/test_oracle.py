@@ -6,10 +6,13 @@ import os
 
 import pytest
 
-from amrlake.plans import reports, silver, star
+from amrlake.plans import landing_log, quality, refresh, reports, silver, star
 from amrlake.plans.oracle_sql import ORACLE_SQL
+from amrlake.streaming import file_merge, ingest
 from compare import assert_same_rows
 
+MODULES = (reports, quality, landing_log, refresh, file_merge, ingest)
+
 QUERIES = {
     "clean_country_coverage": silver.clean_country_coverage,
     "clean_specimen_coverage": silver.clean_specimen_coverage,
@@ -27,10 +30,19 @@ QUERIES = {
     "fact_global_amr": star.fact_global_amr,
     "fact_system_capacity": star.fact_system_capacity,
     "fact_current_indicators": star.fact_current_indicators,
-    **{name: getattr(reports, name) for name in ORACLE_SQL if hasattr(reports, name)},
+    **{
+        name: getattr(module, name)
+        for module in MODULES
+        for name in ORACLE_SQL
+        if hasattr(module, name) and callable(getattr(module, name))
+    },
 }
 
 
+def test_every_statement_has_a_query():
+    assert set(ORACLE_SQL) == set(QUERIES)
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_query_matches_statement(spark, small_dir, name):
     assert_same_rows(QUERIES[name](spark, small_dir), small_dir, ORACLE_SQL[name])
@@ -45,6 +57,10 @@ ODD_CASES = [
     "measure_table_country_year",
     "report_dual_trend",
     "measure_grand_total",
+    "quarantine_bad_lines",
+    "file_inventory",
+    "overlapping_exports",
+    "arrivals_by_day",
 ]
 
 
