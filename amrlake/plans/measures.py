@@ -254,3 +254,25 @@ def with_year_reliability(df: DataFrame, star: Star) -> DataFrame:
     return df.join(F.broadcast(scores), "year", "left").withColumn(
         "strict_trend", mask_below(F.col("resistance_mean"), F.col("reliability_score"))
     )
+
+
+def measure_table(star: Star, by: tuple[str, ...] = ("year",), specimen: str | None = None) -> DataFrame:
+    """Every measure at one grain: the grand total, per year, per country, or per country and year.
+
+    ``specimen`` slices the facts that carry a specimen (yearly grain only).
+    Output rows are dense: every window year and every country member appears.
+    """
+    grain = tuple(sorted(by))
+    if specimen is not None:
+        if grain != ("year",):
+            raise ValueError("a specimen slice is evaluated per year")
+        return specimen_measures(star, specimen)
+    if grain == ():
+        return grand_total(star)
+    if grain == ("year",):
+        return yearly_measures(star)
+    if grain == ("geography_id",):
+        return country_measures(star)
+    if grain == ("geography_id", "year"):
+        return country_year_measures(star)
+    raise ValueError(f"no measure grain {by!r}; use year and/or geography_id")

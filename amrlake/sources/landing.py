@@ -120,3 +120,14 @@ def stream_table(spark: SparkSession, source_dir: str, table: str, schema: T.Str
     if single_file:
         return reader.option("pathGlobFilter", f"{table}.parquet").parquet(source_dir)
     return reader.parquet(path)
+
+
+def land_text_exports(spark: SparkSession, raw_path: str, table_dir: str) -> DataFrame:
+    """Store raw CSV exports as a line table (one row per line) and return it.
+
+    ``raw_path`` may be a folder or a glob of exports; the line table is the
+    form every cleaning job reads.
+    """
+    lines = scan_text_exports(spark, raw_path)
+    lines.write.mode("errorifexists").parquet(table_dir)
+    return spark.read.parquet(table_dir)

@@ -51,9 +51,11 @@ def new_run_root(spark: SparkSession, kind: str) -> str:
     return f"{lake_root(spark)}/{kind}/run-{uuid.uuid4().hex}"
 
 
-def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path`` in full."""
-    writer = df.write.mode("overwrite").format("parquet")
+def overwrite_table(
+    df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet"
+) -> None:
+    """Replace the table at ``path`` in full, in any file format Spark writes."""
+    writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
