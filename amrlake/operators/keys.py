@@ -43,7 +43,9 @@ def dense_keys(
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
 ) -> Dimension:
     """Distinct non-NULL values of ``value_col`` numbered 1..n by ascending value."""
-    members = values.select(value_col).where(F.col(value_col).isNotNull()).distinct()
+    checkpoint_dir(values.sparkSession)
+    # The distinct members are written once; counting and numbering read them back.
+    members = values.select(value_col).where(F.col(value_col).isNotNull()).distinct().checkpoint(eager=True)
     count = members.count()
     if count <= rows_per_task:
         numbered = members.withColumn(
@@ -51,7 +53,6 @@ def dense_keys(
         )
         return Dimension(numbered.select(key_col, value_col), count, key_col, value_col)
 
-    checkpoint_dir(values.sparkSession)
     ranges = math.ceil(count / rows_per_task)
     ranged = members.repartitionByRange(ranges, value_col).checkpoint(eager=True)
     ranged = ranged.withColumn("_range", F.spark_partition_id())

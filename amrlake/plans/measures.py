@@ -38,16 +38,14 @@ from amrlake.functions.blank import (
 from amrlake.operators.lookup import slice_by
 from amrlake.plans.star import Star
 
-ONE = "_one"
-
-
-def with_one(df: DataFrame) -> DataFrame:
-    return df.withColumn(ONE, F.lit(1))
-
-
 def attach_scalar(df: DataFrame, scalar: DataFrame) -> DataFrame:
-    """Add the columns of a one-row aggregate to every row (broadcast equi-join on a constant)."""
-    return with_one(df).join(F.broadcast(with_one(scalar)), ONE, "left").drop(ONE)
+    """Add the columns of a one-row aggregate to every row, as one scalar subquery.
+
+    The aggregate is computed once and its value is inlined into each row, so
+    no join (and no cross product) is planned.
+    """
+    packed = scalar.select(F.struct(*scalar.columns).alias("_scalar")).scalar()
+    return df.withColumns({c: packed.getField(c) for c in scalar.columns})
 
 
 # Aggregates per fact ---------------------------------------------------------
