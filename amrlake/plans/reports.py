@@ -500,3 +500,65 @@ def reporting_status_long(spark: SparkSession, source_dir: str) -> DataFrame:
         "year", list(FUNNEL_STAGES), "measure", "cta_count"
     ).select("year", "measure", F.col("cta_count").cast("long"))
 
+
+
+# Further views -------------------------------------------------------------------
+
+
+def resistance_trend_by_specimen(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per specimen code and window year: resistance mean, a reliability score built from
+    that specimen's own coverage, and the trend masked where that score is below 40."""
+    star = _star(spark, source_dir)
+    coverage = M.coverage_aggregate(
+        star.fact("fact_country_coverage", ("infection_id",)).where(F.col("infection_id").isNotNull()),
+        ["infection_id", "year"],
+    )
+    resistance = M.resistance_aggregate(
+        star.fact("fact_global_amr", ("infection_id",)).where(F.col("infection_id").isNotNull()),
+        ["infection_id", "year"],
+    )
+    roster = star.dim_infection.withColumn("year", _years(star))
+    joined = roster.join(coverage, ["infection_id", "year"], "left").join(
+        resistance, ["infection_id", "year"], "left"
+    )
+    implementation = M.implementation_aggregate(star.fact_current_indicators)
+    scored = M.finish_measures(M.attach_scalar(joined, implementation))
+    return scored.select(
+        "infection_id",
+        "specimen",
+        "year",
+        "resistance_mean",
+        "ast_completeness",
+        "testing_density",
+        "reliability_score",
+        "strict_trend",
+    )
+
+
+def country_reporting_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per country: window years with coverage, the longest run of consecutive such years,
+    and the last year reported (lapsed reporters have a last year before the window end)."""
+    star = _star(spark, source_dir)
+    years = (
+        star.fact("fact_country_coverage", ("geography_id",))
+        .where(F.col("geography_id").isNotNull())
+        .select("geography_id", "year")
+        .distinct()
+    )
+    # Consecutive years share year - rank (gaps and islands); at most one row per window year.
+    rank = F.row_number().over(Window.partitionBy("geography_id").orderBy("year"))
+    islands = years.withColumn("island", F.col("year") - rank)
+    runs = islands.groupBy("geography_id", "island").agg(F.count(F.lit(1)).alias("run"))
+    per_country = (
+        years.groupBy("geography_id")
+        .agg(F.count(F.lit(1)).alias("years_reported"), F.max("year").alias("last_year"))
+        .join(runs.groupBy("geography_id").agg(F.max("run").alias("longest_streak")), "geography_id")
+    )
+    joined = star.dim_geography.join(per_country, "geography_id", "left")
+    return joined.select(
+        "geography_id",
+        "country",
+        F.coalesce(F.col("years_reported"), F.lit(0)).cast("long").alias("years_reported"),
+        F.coalesce(F.col("longest_streak"), F.lit(0)).cast("long").alias("longest_streak"),
+        F.col("last_year").cast("int").alias("last_year"),
+    )

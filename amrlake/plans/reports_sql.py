@@ -356,7 +356,45 @@ UNION ALL SELECT year, 'reporting_80_ast', reporting_80_ast FROM cta_reporting_s
 """
 )
 
+RESISTANCE_TREND_BY_SPECIMEN_SQL = _with(
+    """
+, cov AS (
+  SELECT infection_id, year, sum(isolates_with_ast)::DOUBLE / nullif(sum(isolates), 0) AS ast_completeness,
+         avg(bcis_per_million) AS testing_density
+  FROM fact_country_coverage WHERE infection_id IS NOT NULL GROUP BY infection_id, year)
+, amr AS (
+  SELECT infection_id, year, avg(rate_median) AS resistance_mean
+  FROM fact_global_amr WHERE infection_id IS NOT NULL GROUP BY infection_id, year)
+SELECT d.infection_id, d.specimen, y.year, a.resistance_mean, c.ast_completeness, c.testing_density,
+       {score} AS reliability_score,
+       CASE WHEN coalesce({score}, 0) >= 40 THEN a.resistance_mean END AS strict_trend
+FROM dim_infection d CROSS JOIN dim_year y
+LEFT JOIN cov c ON c.infection_id = d.infection_id AND c.year = y.year
+LEFT JOIN amr a ON a.infection_id = d.infection_id AND a.year = y.year
+CROSS JOIN impl i
+""".format(score=score("i.implementation_score", "c.ast_completeness", "c.testing_density"))
+)
+
+COUNTRY_REPORTING_STREAKS_SQL = _with(
+    """
+, yrs AS (SELECT DISTINCT geography_id, year FROM fact_country_coverage WHERE geography_id IS NOT NULL)
+, isl AS (SELECT geography_id, year, year - row_number() OVER (PARTITION BY geography_id ORDER BY year) AS island
+          FROM yrs)
+, runs AS (SELECT geography_id, max(n) AS longest_streak
+           FROM (SELECT geography_id, island, count(*) AS n FROM isl GROUP BY geography_id, island)
+           GROUP BY geography_id)
+, per AS (SELECT geography_id, count(*) AS years_reported, max(year) AS last_year FROM yrs GROUP BY geography_id)
+SELECT g.geography_id, g.country, coalesce(p.years_reported, 0) AS years_reported,
+       coalesce(r.longest_streak, 0) AS longest_streak, p.last_year
+FROM dim_geography g
+LEFT JOIN per p ON p.geography_id = g.geography_id
+LEFT JOIN runs r ON r.geography_id = g.geography_id
+"""
+)
+
 REPORTS_SQL = {
+    "resistance_trend_by_specimen": RESISTANCE_TREND_BY_SPECIMEN_SQL,
+    "country_reporting_streaks": COUNTRY_REPORTING_STREAKS_SQL,
     "active_reporting_by_year": ACTIVE_REPORTING_BY_YEAR_SQL,
     "ast_completeness_by_year": AST_COMPLETENESS_BY_YEAR_SQL,
     "resistance_mean_by_year": RESISTANCE_MEAN_BY_YEAR_SQL,
