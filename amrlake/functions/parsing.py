@@ -71,20 +71,6 @@ def number_text(field: Column) -> Column:
     return F.trim(unquote(F.trim(field)))
 
 
-def to_double(field: Column) -> Column:
-    """Lenient double: NULL for missing tokens, NaN, infinities and junk."""
-    text = number_text(field)
-    value = F.when(text.rlike(DOUBLE_PATTERN), text.try_cast("double"))
-    return F.when(F.abs(value) < F.lit(float("inf")), value)
-
-
-def to_whole(field: Column, type_name: str = "bigint") -> Column:
-    """Lenient whole number: the integer part of a plain decimal, else NULL."""
-    text = number_text(field)
-    integer_part = F.regexp_extract(text, r"^([+-]?[0-9]+)", 1)
-    return F.when(text.rlike(WHOLE_DECIMAL_PATTERN), integer_part.try_cast(type_name))
-
-
 def is_bad_number(field: Column, type_name: str) -> Column:
     """True when a numeric field is neither missing nor a plain number of its type."""
     text = number_text(field)
@@ -92,17 +78,6 @@ def is_bad_number(field: Column, type_name: str) -> Column:
     return ~text.isin(*MISSING_TOKENS) & ~text.rlike(pattern)
 
 
-def typed_field(field: Column, type_name: str) -> Column:
-    """Type one raw field by its layout type: text, int, bigint or double."""
-    if type_name == "text":
-        return field_text(field)
-    if type_name == "double":
-        return to_double(field)
-    if type_name in ("int", "bigint"):
-        return to_whole(field, type_name)
-    raise ValueError(f"unknown field type {type_name!r}")
-
-
 def repair_unicode_escapes(text: Column) -> Column:
     """Replace every <U+XXXX> escape with the character of that code point."""
     codes = F.regexp_extract_all(text, F.lit(UNICODE_ESCAPE_PATTERN), 1)

@@ -10,6 +10,9 @@ keys.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from amrlake.operators.keys import Dimension
@@ -33,34 +36,68 @@ DIMENSION_ATTRIBUTES = {
 }
 
 
+def write_all(spark: SparkSession, jobs: list[tuple[str, Callable[[], int]]]) -> list[tuple[str, int]]:
+    """Run independent table writes as concurrent Spark jobs; rows written per table, in order.
+
+    Each write is its own job; submitting them together lets small tables
+    share the cluster instead of waiting for each other. The first failure is
+    raised after all writes have settled.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
+        futures = [(name, pool.submit(job)) for name, job in jobs]
+        return [(name, future.result()) for name, future in futures]
+
+
+def _writer(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None):
+    def run() -> int:
+        overwrite_table(df, path, partition_by)
+        return written_rows(spark, path)
+
+    return run
+
+
 def write_silver(spark: SparkSession, source_dir: str, root: str) -> list[tuple[str, int]]:
     """Clean the landing zone into the six Silver tables under ``root``; rows written per table."""
-    counts = []
-    for table in SILVER_COLUMNS:
-        path = f"{root}/{table}"
-        overwrite_table(silver_rows(spark, source_dir, table), path)
-        counts.append((table, written_rows(spark, path)))
-    return counts
+    jobs = [
+        (table, _writer(spark, silver_rows(spark, source_dir, table), f"{root}/{table}"))
+        for table in SILVER_COLUMNS
+    ]
+    return write_all(spark, jobs)
 
 
 def write_gold(spark: SparkSession, silver_root: str, root: str, start: int = WINDOW_START, end: int = WINDOW_END) -> list[tuple[str, int]]:
-    """Build the ten Gold tables from written Silver tables; rows written per table."""
+    """Build the ten Gold tables from written Silver tables; rows written per table.
+
+    Dimensions are written first; facts then take their keys from the
+    dimension tables exactly as written.
+    """
     star = Star(SilverTables.from_root(spark, silver_root), start, end, silver_is_computed=False)
-    counts = []
-    for name in DIMENSIONS:
-        path = f"{root}/{name}"
-        overwrite_table(star.table(name).select(*TABLE_COLUMNS[name]), path)
-        counts.append((name, written_rows(spark, path)))
-    # Facts use the keys exactly as written.
+    dims = write_all(
+        spark,
+        [
+            (name, _writer(spark, star.table(name).select(*TABLE_COLUMNS[name]), f"{root}/{name}"))
+            for name in DIMENSIONS
+        ],
+    )
     for name, (attribute, key, value) in DIMENSION_ATTRIBUTES.items():
         written = spark.read.parquet(f"{root}/{name}").select(key, value)
-        star.__dict__[attribute] = Dimension(written, dict(counts)[name], key, value)
-    for name in FACTS:
-        path = f"{root}/{name}"
-        partition_by = ["year"] if name in PARTITIONED_BY_YEAR else None
-        overwrite_table(star.table(name).select(*TABLE_COLUMNS[name]), path, partition_by)
-        counts.append((name, written_rows(spark, path)))
-    return counts
+        star.__dict__[attribute] = Dimension(written, dict(dims)[name], key, value)
+    facts = write_all(
+        spark,
+        [
+            (
+                name,
+                _writer(
+                    spark,
+                    star.table(name).select(*TABLE_COLUMNS[name]),
+                    f"{root}/{name}",
+                    ["year"] if name in PARTITIONED_BY_YEAR else None,
+                ),
+            )
+            for name in FACTS
+        ],
+    )
+    return dims + facts
 
 
 def _publish(spark: SparkSession, layer: str, root: str, counts: list[tuple[str, int]]) -> None:

@@ -54,34 +54,22 @@ def new_run_root(spark: SparkSession, kind: str) -> str:
 def overwrite_table(
     df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet"
 ) -> None:
-    """Replace the table at ``path`` in full, in any file format Spark writes."""
-    writer = df.write.mode("overwrite").format(fmt)
+    """Write a full new version of a table at the fresh folder ``path``, in any file format.
+
+    A table is replaced by publishing a new version (see :func:`publish_table`);
+    the write itself refuses an existing folder, so it never deletes anything.
+    """
+    writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
 
 
-def read_written(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def written_rows(spark: SparkSession, path: str) -> int:
     """Row count of a written Parquet table, answered from file footers."""
     return spark.read.parquet(path).count()
 
 
-def publish(spark: SparkSession, pointer_path: str, root: str) -> None:
-    """Point readers at a completed root by rewriting a one-line pointer table."""
-    spark.createDataFrame([(root,)], "root string").coalesce(1).write.mode("overwrite").text(
-        pointer_path
-    )
-
-
-def published_root(spark: SparkSession, pointer_path: str) -> str | None:
-    rows = spark.read.text(pointer_path).take(1)
-    return rows[0][0] if rows else None
-
-
 CATALOG = "_catalog"
 
 
