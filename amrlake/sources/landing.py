@@ -12,6 +12,8 @@ exports that still sit as text files can be brought into the same shape with
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -115,9 +117,9 @@ def stream_table(spark: SparkSession, source_dir: str, table: str, schema: T.Str
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = spark.read.schema(schema).parquet(path).inputFiles()
-    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{table}.parquet")
-    if single_file:
+    # Shared cluster storage holds tables as folders; only a local path can be a single file.
+    local = "://" not in path and not path.startswith("file:")
+    if local and os.path.isfile(path):
         return reader.option("pathGlobFilter", f"{table}.parquet").parquet(source_dir)
     return reader.parquet(path)
 
