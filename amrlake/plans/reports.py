@@ -23,7 +23,9 @@ from amrlake.functions.blank import safe_ratio
 from amrlake.functions.parsing import infection_type
 from amrlake.operators.lookup import attach_value, sized
 from amrlake.plans import measures as M
+from amrlake.plans.silver import reporting_status_rows
 from amrlake.plans.star import WINDOW_END, WINDOW_START, Star
+from amrlake.sources.landing import path_segment, read_lines
 
 # Relative accuracy parameter of the quantile sketches (rank error <= n / accuracy).
 QUANTILE_ACCURACY = 10_000
@@ -562,3 +564,25 @@ def country_reporting_streaks(spark: SparkSession, source_dir: str) -> DataFrame
         F.coalesce(F.col("longest_streak"), F.lit(0)).cast("long").alias("longest_streak"),
         F.col("last_year").cast("int").alias("last_year"),
     )
+
+
+def report_funnel_by_network(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reporting funnel per reporting-network folder and window year: which networks
+    enrol CTAs but do not get them to report, with each stage's share of the previous."""
+    rows = reporting_status_rows(read_lines(spark, source_dir, "system_lines"))
+    rows = rows.where(F.col("year").between(WINDOW_START, WINDOW_END)).withColumn(
+        "network", path_segment(F.col("file_path"), 3)
+    )
+    sums = rows.groupBy("network", "year").agg(*[F.sum(stage).alias(stage) for stage in FUNNEL_STAGES])
+    stages = []
+    for number, stage in enumerate(FUNNEL_STAGES, start=1):
+        previous = F.lit(None) if number == 1 else safe_ratio(F.col(stage), F.col(FUNNEL_STAGES[number - 2]))
+        stages.append(
+            F.struct(
+                F.lit(number).alias("stage_no"),
+                F.lit(stage).alias("stage"),
+                F.col(stage).cast("long").alias("cta_count"),
+                previous.cast("double").alias("share_of_previous"),
+            )
+        )
+    return sums.select("network", "year", F.inline(F.array(*stages)))

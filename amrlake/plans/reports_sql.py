@@ -7,6 +7,8 @@ DuckDB's ``least`` skips NULLs.
 
 from __future__ import annotations
 
+from amrlake.plans.layouts import REPORTING_STATUS
+from amrlake.plans.silver_sql import data_rows_sql
 from amrlake.plans.star_sql import with_star
 
 MEASURE_CTES = """
@@ -392,7 +394,23 @@ LEFT JOIN runs r ON r.geography_id = g.geography_id
 """
 )
 
+REPORT_FUNNEL_BY_NETWORK_SQL = f"""
+WITH rows AS (
+  SELECT nullif(split_part(file_path, '/', 3), '') AS network, year,
+         total_ctas, enrolled_ctas, reporting_any_bci, reporting_80_ast
+  FROM ({data_rows_sql(REPORTING_STATUS)}) WHERE year BETWEEN 2019 AND 2023),
+sums AS (
+  SELECT network, year, sum(total_ctas)::BIGINT AS s1, sum(enrolled_ctas)::BIGINT AS s2,
+         sum(reporting_any_bci)::BIGINT AS s3, sum(reporting_80_ast)::BIGINT AS s4
+  FROM rows GROUP BY network, year)
+SELECT network, year, 1 AS stage_no, 'total_ctas' AS stage, s1 AS cta_count, NULL::DOUBLE AS share_of_previous FROM sums
+UNION ALL SELECT network, year, 2, 'enrolled_ctas', s2, s2::DOUBLE / nullif(s1, 0) FROM sums
+UNION ALL SELECT network, year, 3, 'reporting_any_bci', s3, s3::DOUBLE / nullif(s2, 0) FROM sums
+UNION ALL SELECT network, year, 4, 'reporting_80_ast', s4, s4::DOUBLE / nullif(s3, 0) FROM sums
+"""
+
 REPORTS_SQL = {
+    "report_funnel_by_network": REPORT_FUNNEL_BY_NETWORK_SQL,
     "resistance_trend_by_specimen": RESISTANCE_TREND_BY_SPECIMEN_SQL,
     "country_reporting_streaks": COUNTRY_REPORTING_STREAKS_SQL,
     "active_reporting_by_year": ACTIVE_REPORTING_BY_YEAR_SQL,
