@@ -12,6 +12,7 @@ it: dimensions and facts are always rebuilt together.
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,11 +74,11 @@ class Star:
         return year_range(self.spark, self.start, self.end)
 
     def shared(self, name: str) -> DataFrame:
-        """A Silver table that several dimensions and a fact read, cleaned only once.
+        """A Silver table that several consumers read, cleaned only once.
 
-        The first dimension built from it writes the cleaned rows to the
-        checkpoint directory; later dimensions and the fact read those files
-        instead of parsing the landed lines again.
+        Its cleaned rows are written to the checkpoint directory once; the
+        dimensions and the fact built afterwards read those files instead of
+        parsing the landed lines again. A table read only once is not written.
         """
         done = self.__dict__.setdefault("_shared", set())
         if name not in done and self.silver_is_computed:
@@ -86,21 +87,29 @@ class Star:
         done.add(name)
         return getattr(self.silver, name)
 
+    # Silver table each dimension is built from.
+    DIMENSION_SOURCES = {
+        "geography": "coverage_maps",
+        "infection": "coverage_maps",
+        "pathogen": "pathogen_antibiotic_coverage",
+        "antibiotic": "pathogen_antibiotic_coverage",
+    }
+
     @cached_property
     def geography(self) -> Dimension:
-        return dense_keys(self.shared("coverage_maps"), "country", "geography_id")
+        return dense_keys(self.silver.coverage_maps, "country", "geography_id")
 
     @cached_property
     def infection(self) -> Dimension:
-        return dense_keys(self.shared("coverage_maps"), "specimen", "infection_id")
+        return dense_keys(self.silver.coverage_maps, "specimen", "infection_id")
 
     @cached_property
     def pathogen(self) -> Dimension:
-        return dense_keys(self.shared("pathogen_antibiotic_coverage"), "pathogen", "pathogen_id")
+        return dense_keys(self.silver.pathogen_antibiotic_coverage, "pathogen", "pathogen_id")
 
     @cached_property
     def antibiotic(self) -> Dimension:
-        rows = self.shared("pathogen_antibiotic_coverage").where(F.col("antibiotic") != "")
+        rows = self.silver.pathogen_antibiotic_coverage.where(F.col("antibiotic") != "")
         return dense_keys(rows, "antibiotic", "antibiotic_id")
 
     @property
@@ -146,6 +155,15 @@ class Star:
         """
         wanted = [k for k, _, _ in self.FACT_KEYS[name]] if keys is None else list(keys)
         with_antibiotic = name == "fact_global_amr" and (keys is None or "antibiotic_id" in wanted)
+        attributes = [a for k, a, _ in self.FACT_KEYS[name] if k in wanted]
+        attributes += ["antibiotic"] if with_antibiotic else []
+        uses = Counter(
+            [self.DIMENSION_SOURCES[a] for a in attributes if a not in self.__dict__]
+            + [self.FACT_SOURCES[name]]
+        )
+        for source, readers in uses.items():
+            if readers > 1:
+                self.shared(source)
         # Build the dimensions first, so the fact reads the Silver rows they share.
         dims = {key: getattr(self, attribute) for key, attribute, _ in self.FACT_KEYS[name] if key in wanted}
         antibiotic = self.antibiotic if with_antibiotic else None
