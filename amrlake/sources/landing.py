@@ -88,21 +88,32 @@ def scan_text_exports(spark: SparkSession, path: str) -> DataFrame:
     """Raw CSV exports read as text into ``(file_path, line_no, value)`` rows.
 
     ``path`` may be a file, a folder or a glob. Lines are numbered from 1 in
-    file order: Spark's text reader keeps the order of lines within each split,
-    and splits of one file are ordered by their start offset, so the number is
-    the rank of ``(split start, position in split)`` within the file.
+    file order without sorting a file in one task: Spark reads each split of a
+    file in order, so a line's position is its offset inside its split plus
+    the number of lines in the file's earlier splits. Only the per-split line
+    counts (one row per split) are ordered and summed.
     """
-    raw = spark.read.option("wholetext", "false").text(path)
+    raw = spark.read.text(path)
     tagged = raw.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
         F.col("value"),
     )
-    order = Window.partitionBy("file_path").orderBy("_block", "_pos")
-    return tagged.select(
+    splits = tagged.groupBy("file_path", "_block").agg(
+        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_lines")
+    )
+    earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "file_path",
+        "_block",
+        "_first",
+        F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_offset"),
+    )
+    numbered = tagged.join(offsets, ["file_path", "_block"])
+    return numbered.select(
         F.expr("try_url_decode(file_path)").alias("file_path"),
-        F.row_number().over(order).cast("long").alias("line_no"),
+        (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("long").alias("line_no"),
         "value",
     )
 

@@ -27,7 +27,13 @@ def test_text_exports_round_trip_to_the_same_lines(spark, small_dir, scratch):
         os.makedirs(os.path.dirname(target), exist_ok=True)
         with open(target, "w", encoding="utf-8") as handle:
             handle.write("\n".join(value for _, value in sorted(numbered)) + "\n")
-    landed = land_text_exports(spark, f"{raw}/*/*/*/*.csv", f"{scratch}/coverage_lines")
+    # Small splits make every file span several splits, which must not disturb line order.
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        landed = land_text_exports(spark, f"{raw}/*/*/*/*.csv", f"{scratch}/coverage_lines")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     relative = landed.withColumn("file_path", F.regexp_extract("file_path", r"(Bronze_Landing/.*)$", 1))
     got = sorted(tuple(r) for r in relative.collect())
     assert got == sorted((r["file_path"], r["line_no"], r["value"]) for r in lines)
