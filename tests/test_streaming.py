@@ -7,11 +7,17 @@ from datetime import datetime, timezone
 from pyspark.sql import functions as F
 
 from amrlake.plans.landing_log import coverage_as_of
-from amrlake.plans.silver import SILVER_COLUMNS, country_coverage_rows
+from amrlake.plans.silver import SILVER_COLUMNS, country_coverage_rows, indicator_rows
 from amrlake.sources.landing import ARRIVAL_SCHEMA, LINE_SCHEMA, read_lines
 from amrlake.streaming.batches import BatchOutputs
 from amrlake.streaming.file_merge import current_coverage, merge_batch_writer, upsert_silver_by_file
-from amrlake.streaming.ingest import arrivals_batch_writer, daily_counts, start_line_ingest
+from amrlake.streaming.ingest import (
+    arrivals_batch_writer,
+    current_indicators,
+    daily_counts,
+    indicator_batch_writer,
+    start_line_ingest,
+)
 
 
 def as_rows(df):
@@ -88,3 +94,17 @@ def test_redelivered_files_replace_their_rows(spark, small_dir, scratch):
 def test_upsert_entry_point_equals_logged_files(spark, small_dir):
     far_future = datetime(2100, 1, 1, tzinfo=timezone.utc)
     assert as_rows(upsert_silver_by_file(spark, small_dir)) == as_rows(coverage_as_of(spark, small_dir, far_future))
+
+
+def test_indicator_files_split_across_batches_are_cleaned_whole(spark, small_dir, scratch):
+    lines = read_lines(spark, small_dir, "indicator_lines")
+    landing = f"{scratch}/indicators"
+    outputs = BatchOutputs(spark, f"{scratch}/state")
+    # The first part holds only the top of each file: its later sections arrive later.
+    parts = (F.col("line_no") <= 20, F.col("line_no") > 20)
+    for number, part in enumerate(parts):
+        lines.where(part).write.parquet(f"{landing}/part={number}")
+        stream = spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", "true").parquet(landing)
+        run_foreach(stream, indicator_batch_writer(outputs), f"{scratch}/cp")
+    columns = SILVER_COLUMNS["system_indicators"]
+    assert as_rows(current_indicators(outputs)) == as_rows(indicator_rows(lines).select(*columns))
