@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from amrlake.plans import measures as M
 from amrlake.plans.refresh import rebuild_all, write_gold, write_silver
 from amrlake.plans.silver import SILVER_COLUMNS, silver_rows
-from amrlake.plans.star import DIMENSIONS, FACTS, TABLE_COLUMNS
+from amrlake.plans.star import DIMENSIONS, FACTS, TABLE_COLUMNS, Star, WrittenStar
 from amrlake.sources.storage import current_path
 
 
@@ -36,3 +37,19 @@ def test_rebuild_counts_and_publication(spark, small_dir):
     root = current_path(spark, "rebuild", "root")
     assert current_path(spark, "gold", "fact_global_amr") == f"{root}/gold/fact_global_amr"
     assert spark.read.parquet(f"{root}/gold/fact_global_amr").count() == counts[("gold", "fact_global_amr")]
+
+
+def test_measures_on_written_gold_equal_measures_from_landing(spark, small_dir, scratch):
+    write_silver(spark, small_dir, f"{scratch}/silver")
+    write_gold(spark, f"{scratch}/silver", f"{scratch}/gold")
+    written = WrittenStar(spark, f"{scratch}/gold")
+    landing = Star.from_landing(spark, small_dir)
+    for build in (M.yearly_measures, M.country_year_measures, M.grand_total):
+        first = sorted((tuple(r) for r in build(written).collect()), key=repr)
+        second = sorted((tuple(r) for r in build(landing).collect()), key=repr)
+        assert len(first) == len(second)
+        for a, b in zip(first, second):
+            assert all(
+                (x is None and y is None) or (x == y) or (isinstance(x, float) and abs(x - y) < 1e-9)
+                for x, y in zip(a, b)
+            )
