@@ -1,0 +1 @@
+"""Column expressions: field parsing, lenient numbers, escape repair and blank-aware arithmetic."""

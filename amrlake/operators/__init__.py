@@ -1,0 +1 @@
+"""Scalable building blocks: blocked forward fill, dense surrogate keys, size-checked lookups."""

@@ -1,0 +1 @@
+"""The jobs: cleaning, star schema, measures, reports, audits, landing log and refresh."""

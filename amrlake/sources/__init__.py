@@ -1,0 +1 @@
+"""Reading the landing zone and writing published tables."""

@@ -1,0 +1 @@
+"""Incremental jobs on Structured Streaming with exactly-once outputs."""
