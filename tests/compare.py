@@ -35,7 +35,7 @@ def _norm(value):
     if isinstance(value, (int, float)):
         if isinstance(value, float) and math.isnan(value):
             return None
-        return round(float(value), 6)
+        return float(value)
     if isinstance(value, datetime.date) and not isinstance(value, datetime.datetime):
         return datetime.datetime(value.year, value.month, value.day)
     if isinstance(value, pd.Timestamp):
@@ -46,11 +46,19 @@ def _norm(value):
     return value
 
 
+def _sort_key(row: tuple) -> tuple:
+    return tuple((v is None, str(round(v, 4)) if isinstance(v, float) else str(v)) for v in row)
+
+
 def rows_of(frame: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = []
-    for row in frame[columns].astype(object).itertuples(index=False):
-        out.append(tuple(_norm(v) for v in row))
-    return sorted(out, key=lambda r: tuple((v is None, str(v)) for v in r))
+    out = [tuple(_norm(v) for v in row) for row in frame[columns].astype(object).itertuples(index=False)]
+    return sorted(out, key=_sort_key)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def assert_same_rows(spark_df, source_dir: str, sql: str) -> None:
@@ -59,4 +67,4 @@ def assert_same_rows(spark_df, source_dir: str, sql: str) -> None:
     want = rows_of(duckdb_frame(source_dir, sql), columns)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert len(g) == len(w) and all(_same(x, y) for x, y in zip(g, w)), f"{g} != {w}"
