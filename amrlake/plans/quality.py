@@ -30,7 +30,7 @@ from amrlake.plans.silver import (
     silver_rows,
 )
 from amrlake.plans.star import Star
-from amrlake.sources.landing import file_name, name_year_after_last_underscore, read_lines
+from amrlake.sources.landing import LINE_TABLES, file_name, name_year_after_last_underscore, read_lines
 from amrlake.sources.storage import write_and_publish
 
 RATE_COLUMNS = ["rate_min", "rate_q1", "rate_median", "rate_q3", "rate_max"]
@@ -252,3 +252,31 @@ def repaired_country_names(spark: SparkSession, source_dir: str) -> DataFrame:
         "raw_country", repair_unicode_escapes(F.col("raw_country")).alias("country"), "rows"
     )
 
+
+
+def duplicate_files_by_content(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed files whose lines are exactly those of another file under a different path.
+
+    Each file gets a fingerprint from its line count and two independent
+    64-bit hashes of its numbered lines, summed exactly; files are grouped by
+    fingerprint with one partial aggregation, never by comparing pairs.
+    """
+    frames = []
+    for table in LINE_TABLES:
+        lines = read_lines(spark, source_dir, table)
+        frames.append(
+            lines.groupBy("file_path").agg(
+                F.count(F.lit(1)).alias("lines"),
+                F.sum(F.xxhash64("line_no", "value").cast("decimal(38,0)")).alias("_h1"),
+                F.sum(F.hash("value", "line_no").cast("decimal(38,0)")).alias("_h2"),
+            )
+        )
+    files = _union(frames)
+    group = Window.partitionBy("lines", "_h1", "_h2")
+    grouped = files.select(
+        "file_path",
+        "lines",
+        F.count(F.lit(1)).over(group).alias("copies"),
+        F.min("file_path").over(group).alias("first_path"),
+    )
+    return grouped.where(F.col("copies") > 1)
