@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import pytest
 
+from amrlake.plans.layouts import COUNTRY_COVERAGE
+from amrlake.plans.quality import bad_lines
 from amrlake.plans.silver import (
     country_coverage_rows,
     indicator_rows,
@@ -158,3 +160,23 @@ def test_specimen_summary_passes_unknown_codes(spark):
     lines = lines_frame(spark, path, ['2020,"SWAB",5,4,100,80,NA,NA,NA,NA,NA', '2020,"STOOL",5,4,100,80,1,2,3,4,5'])
     got = collect(specimen_coverage_rows(lines), ["infection_type", "specimen", "rate_median"])
     assert got == sorted([("SWAB", "SWAB", None), ("Gastrointestinal", "STOOL", 3.0)], key=repr)
+
+
+def test_quarantine_reasons(spark):
+    lines = lines_frame(
+        spark,
+        COVERAGE_FILE,
+        [
+            '"CountryTerritoryArea","a","b","c","d","e"',
+            '"Aland",120.5,300,40.25,270,90',
+            '"Borvia",NA,-,,NA,NA',
+            '"Corva",10,12.7,1.5,6,50',
+            '"Dorne",7',
+            '"Esta",NaN,1,1,1,1',
+            '"Fira",1,1e+05,1,1,1',
+            '"Gale",1e+05,1,1,1,1',
+            '"Hove","2","3","4","5","6",extra',
+        ],
+    )
+    got = sorted((r["line_no"], r["reason"]) for r in bad_lines(lines, COUNTRY_COVERAGE).collect())
+    assert got == [(4, "bad_number"), (5, "field_count"), (6, "bad_number"), (7, "bad_number"), (9, "field_count")]
