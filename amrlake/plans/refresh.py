@@ -48,14 +48,23 @@ def write_all(spark: SparkSession, jobs: list[tuple[str, Callable[[], int]]]) ->
         return [(name, future.result()) for name, future in futures]
 
 
-def _writer(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None):
+def _writer(spark: SparkSession, df, path: str, partition_by: list[str] | None = None):
+    """A write job; ``df`` may be a DataFrame or a function building one inside the job."""
+
     def run() -> int:
-        overwrite_table(df, path, partition_by)
+        frame = df() if callable(df) else df
+        overwrite_table(frame, path, partition_by)
         return written_rows(spark, path)
 
     return run
 
 
+def _table_builder(star: Star, name: str):
+    # Building a dimension runs its own jobs (distinct members, count), so it
+    # happens inside the write job and the dimensions are built concurrently.
+    return lambda: star.table(name).select(*TABLE_COLUMNS[name])
+
+
 def write_silver(spark: SparkSession, source_dir: str, root: str) -> list[tuple[str, int]]:
     """Clean the landing zone into the six Silver tables under ``root``; rows written per table."""
     jobs = [
@@ -75,7 +84,7 @@ def write_gold(spark: SparkSession, silver_root: str, root: str, start: int = WI
     dims = write_all(
         spark,
         [
-            (name, _writer(spark, star.table(name).select(*TABLE_COLUMNS[name]), f"{root}/{name}"))
+            (name, _writer(spark, _table_builder(star, name), f"{root}/{name}"))
             for name in DIMENSIONS
         ],
     )
