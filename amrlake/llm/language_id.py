@@ -27,10 +27,9 @@ from pyspark.sql import functions as F
 from amrlake.llm.tables import broadcast_if_small, stored
 
 UNKNOWN = "und"
-WORD = re.compile(r"[^\W\d_]+")
+# Letters; longer runs are scored in chunks.
+WORD = re.compile(r"[^\W\d_]{1,32}")
 WORD_START = "▁"
-# Longer runs of letters are scored in chunks of this length.
-MAX_WORD = 32
 MAX_PIECE = 12
 # Probability of a character that is no piece of the vocabulary.
 RARE_CHARACTER = 1e-7
@@ -40,8 +39,8 @@ ROUNDS = 4
 # Documents a language is learned from at most; the fit needs no more.
 TRAINING_DOCUMENTS = 1000
 # Characters scored at once and words remembered by a Python worker, which bound its memory.
-BLOCK_CHARS = 2_000_000
-REMEMBERED_WORDS = 400_000
+BLOCK_CHARS = 500_000
+REMEMBERED_WORDS = 200_000
 
 
 def read_pieces(vocabulary: str) -> list[str]:
@@ -54,68 +53,97 @@ def read_pieces(vocabulary: str) -> list[str]:
 
 def words_of(text: str) -> list[str]:
     """Runs of letters in lower case, cut into chunks of bounded length."""
-    words = WORD.findall(text.lower())
-    if any(len(word) > MAX_WORD for word in words):
-        words = [word[i : i + MAX_WORD] for word in words for i in range(0, len(word), MAX_WORD)]
-    return words
-
-
-def lattices(words: list[str], index: dict[str, int]) -> Iterator[tuple[np.ndarray, int, list]]:
-    """Group words by length and find their pieces.
-
-    Yields the positions of a group's words, their length with the start mark, and
-    (from, to, piece ids) for every span that is a piece in some of the words. Id
-    ``len(index)`` is a rare character, ``len(index) + 1`` no piece at all.
-    """
-    rare, nothing = len(index), len(index) + 1
-    by_length: dict[int, list[int]] = {}
-    for at, word in enumerate(words):
-        by_length.setdefault(len(word) + 1, []).append(at)
-    for length, members in by_length.items():
-        marked = [WORD_START + words[at] for at in members]
-        spans = []
-        for end in range(1, length + 1):
-            for start in range(max(0, end - MAX_PIECE), end):
-                other = rare if end - start == 1 else nothing
-                ids = np.fromiter((index.get(w[start:end], other) for w in marked), np.int32, len(marked))
-                if other == rare or ids.min() < nothing:
-                    spans.append((start, end, ids))
-        yield np.array(members), length, spans
-
-
-def log_likelihoods(words: list[str], index: dict[str, int], probabilities: np.ndarray) -> np.ndarray:
+    return WORD.findall(text.lower())
+
+
+def _extended(hashes: np.ndarray, characters: np.ndarray) -> np.ndarray:
+    """Hashes of strings that each have one more character."""
+    return (hashes + characters + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+
+
+class Vocabulary:
+    """Finds pieces inside many words at once, by 64-bit hashes of their characters."""
+
+    def __init__(self, pieces: list[str]):
+        hashes = np.zeros(len(pieces), np.uint64)
+        for at, piece in enumerate(pieces):
+            for character in piece:
+                hashes[at : at + 1] = _extended(hashes[at : at + 1], np.uint64(ord(character)))
+        self.size = len(pieces)
+        self.order = np.argsort(hashes)
+        self.hashes = hashes[self.order]
+        # Most parts of words are no pieces; their first bits usually tell.
+        self.known = np.zeros(1 << 22, bool)
+        self.known[hashes >> np.uint64(42)] = True
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of the hashes that are pieces, and the pieces' ids."""
+        maybe = np.flatnonzero(self.known[hashes >> np.uint64(42)])
+        at = np.minimum(np.searchsorted(self.hashes, hashes[maybe]), self.size - 1)
+        sure = self.hashes[at] == hashes[maybe]
+        return maybe[sure], self.order[at[sure]]
+
+    def lattices(self, words: list[str]) -> Iterator[tuple[np.ndarray, int, list]]:
+        """Group words by length and find their pieces.
+
+        Yields the positions of a group's words, their length with the start mark, and
+        (from, to, rows, piece ids) for every span, in order, with the words of the group in
+        which it is a piece. A character that is no piece has the id ``size``.
+        """
+        by_length: dict[int, list[int]] = {}
+        for at, word in enumerate(words):
+            by_length.setdefault(len(word) + 1, []).append(at)
+        for length, members in by_length.items():
+            marked = np.array([WORD_START + words[at] for at in members], f"U{length}")
+            characters = marked.view(np.uint32).reshape(-1, length).T.astype(np.uint64)
+            spans = []
+            for start in range(length):
+                hashes = np.zeros(len(members), np.uint64)
+                for end in range(start + 1, min(length, start + MAX_PIECE) + 1):
+                    hashes = _extended(hashes, characters[end - 1])
+                    rows, ids = self.find(hashes)
+                    if end == start + 1:
+                        single = np.full(len(members), self.size)
+                        single[rows] = ids
+                        rows, ids = np.arange(len(members)), single
+                    if len(rows):
+                        spans.append((start, end, rows, ids))
+            yield np.array(members), length, spans
+
+
+def log_likelihoods(words: list[str], vocabulary: Vocabulary, probabilities: np.ndarray) -> np.ndarray:
     """Log-likelihood of each word (rows) in each language (columns)."""
     result = np.empty((len(words), probabilities.shape[1]))
-    for members, length, spans in lattices(words, index):
+    for members, length, spans in vocabulary.lattices(words):
         reached = np.zeros((length + 1, len(members), probabilities.shape[1]))
         reached[0] = 1
-        for start, end, ids in spans:
-            reached[end] += reached[start] * probabilities[ids]
+        for start, end, rows, ids in spans:
+            reached[end, rows] += reached[start, rows] * probabilities[ids]
         result[members] = np.log(reached[length])
     return result
 
 
-def fit_pieces(counts: Counter, index: dict[str, int]) -> np.ndarray:
+def fit_pieces(counts: Counter, vocabulary: Vocabulary) -> np.ndarray:
     """Piece probabilities under which the counted words are most likely."""
     words = list(counts)
     times = np.array([counts[word] for word in words], float)
-    groups = list(lattices(words, index))
-    probabilities = np.full(len(index), 1 / len(index))
+    groups = list(vocabulary.lattices(words))
+    probabilities = np.full(vocabulary.size, 1 / vocabulary.size)
     for _ in range(ROUNDS):
-        table = np.append(probabilities, [RARE_CHARACTER, 0])
+        table = np.append(probabilities, RARE_CHARACTER)
         expected = np.zeros(len(table))
         for members, length, spans in groups:
             before, after = np.zeros((2, length + 1, len(members)))
             before[0] = after[length] = 1
-            for start, end, ids in spans:
-                before[end] += before[start] * table[ids]
-            for start, end, ids in sorted(spans, key=lambda span: -span[0]):
-                after[start] += after[end] * table[ids]
+            for start, end, rows, ids in spans:
+                before[end, rows] += before[start, rows] * table[ids]
+            for start, end, rows, ids in reversed(spans):
+                after[start, rows] += after[end, rows] * table[ids]
             weight = times[members] / before[length]
-            for start, end, ids in spans:
-                uses = weight * before[start] * table[ids] * after[end]
+            for start, end, rows, ids in spans:
+                uses = weight[rows] * before[start, rows] * table[ids] * after[end, rows]
                 expected += np.bincount(ids, uses, len(table))
-        counted = expected[: len(index)] + SMOOTHING
+        counted = expected[:-1] + SMOOTHING
         probabilities = counted / counted.sum()
     return probabilities
 
@@ -125,27 +153,28 @@ class LanguageModel:
     """Piece probabilities of each language; its size depends on the vocabulary and the languages only."""
 
     languages: list[str]
-    pieces: list[str]
+    vocabulary: Vocabulary
     probabilities: np.ndarray
 
-    def predict(self, texts: list[str | None], remembered: dict[str, int], scores: list[np.ndarray]):
-        """Language and posterior of each text. ``remembered`` and ``scores`` keep words for later calls."""
+    def predict(self, texts: list[str | None], remembered: dict[str, int], scores: np.ndarray) -> Iterator[tuple[str, float]]:
+        """Language and posterior of each text.
+
+        ``remembered`` maps words to rows of ``scores``; both are filled and used again.
+        """
         found = [words_of(text) if text and any(map(str.isalpha, text)) else [] for text in texts]
+        if len(remembered) > REMEMBERED_WORDS:
+            remembered.clear()
         new = list(set(chain.from_iterable(found)) - remembered.keys())
-        if new:
-            if len(remembered) + len(new) > REMEMBERED_WORDS:
-                remembered.clear()
-                scores.clear()
-                new = list(set(chain.from_iterable(found)))
-            index = {piece: i for i, piece in enumerate(self.pieces)}
-            remembered.update(zip(new, range(len(remembered), len(remembered) + len(new)), strict=True))
-            scores[:] = [np.concatenate([*scores, log_likelihoods(new, index, self.probabilities)])]
+        rows = range(len(remembered), len(remembered) + len(new))
+        if rows.stop > len(scores):
+            scores.resize((rows.stop * 5 // 4, len(self.languages)), refcheck=False)
+        scores[rows.start : rows.stop] = log_likelihoods(new, self.vocabulary, self.probabilities)
+        remembered.update(zip(new, rows, strict=True))
         for words in found:
             if not words or not self.languages:
                 yield UNKNOWN, 0.0
                 continue
-            rows = np.fromiter(map(remembered.__getitem__, words), np.int64, len(words))
-            total = scores[0][rows].sum(0)
+            total = scores[np.fromiter(map(remembered.__getitem__, words), np.int64, len(words))].sum(0)
             best = int(total.argmax())
             yield self.languages[best], float(1 / np.exp(total - total[best]).sum())
 
@@ -157,12 +186,11 @@ def train(labelled: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col
     hash of their id. Rows without a language are ignored. Languages whose texts
     hold no letter, and an empty table, give no language.
     """
-    pieces = read_pieces(vocabulary)
-    index = {piece: i for i, piece in enumerate(pieces)}
+    pieces = Vocabulary(read_pieces(vocabulary))
 
     def fit(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         counts = Counter(chain.from_iterable(map(words_of, group["text"].dropna())))
-        fitted = [fit_pieces(counts, index).tobytes()] if counts else []
+        fitted = [fit_pieces(counts, pieces).tobytes()] if counts else []
         return pd.DataFrame({"lang": [key[0]] * len(fitted), "probabilities": fitted})
 
     rows = labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
@@ -179,8 +207,8 @@ def train(labelled: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col
         .orderBy("lang")
         .collect()
     )
-    table = np.array([np.frombuffer(row["probabilities"]) for row in fitted]).reshape(len(fitted), len(pieces)).T
-    table = np.vstack([table, np.full(len(fitted), RARE_CHARACTER), np.zeros(len(fitted))])
+    table = np.array([np.frombuffer(row["probabilities"]) for row in fitted]).reshape(len(fitted), pieces.size).T
+    table = np.vstack([table, np.full(len(fitted), RARE_CHARACTER)])
     return LanguageModel([row["lang"] for row in fitted], pieces, table)
 
 
@@ -189,11 +217,10 @@ def identify(texts: Column, model: LanguageModel) -> Column:
 
     A text that is NULL or holds no letter is ``und`` with score 0.
     """
-    remembered: dict[str, int] = {}
-    scores: list[np.ndarray] = []
-
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        remembered: dict[str, int] = {}
+        scores = np.empty((0, len(model.languages)))
         for batch in batches:
             rows = []
             for block in blocks(batch):

@@ -26,24 +26,24 @@ def segmentations(word, pieces):
 def test_likelihood_sums_all_segmentations():
     index = {piece: i for i, piece in enumerate(PIECES)}
     table = np.random.default_rng(0).random((len(PIECES), 2)) / 4
-    table = np.vstack([table, [[li.RARE_CHARACTER] * 2, [0, 0]]])
+    table = np.vstack([table, [li.RARE_CHARACTER] * 2])
     words = ["a", "ab", "abab", "babba", "b"]
-    got = li.log_likelihoods(words, index, table)
+    got = li.log_likelihoods(words, li.Vocabulary(PIECES), table)
     for word, scores in zip(words, got, strict=True):
         cuts = list(segmentations("▁" + word, PIECES))
         assert np.allclose(np.exp(scores), sum(np.prod([table[index[p]] for p in cut], axis=0) for cut in cuts))
-    assert np.isfinite(li.log_likelihoods(["xyz"], index, table)).all()
+    assert np.isfinite(li.log_likelihoods(["xyz"], li.Vocabulary(PIECES), table)).all()
 
 
 def test_fit_never_lowers_the_likelihood(monkeypatch):
-    index = {piece: i for i, piece in enumerate(PIECES)}
+    pieces = li.Vocabulary(PIECES)
     counts = Counter({"ab": 5, "abab": 3, "b": 1})
     monkeypatch.setattr(li, "SMOOTHING", 0)
     before = -math.inf
     for rounds in (1, 2, 5):
         monkeypatch.setattr(li, "ROUNDS", rounds)
-        table = np.append(li.fit_pieces(counts, index), [li.RARE_CHARACTER, 0])[:, None]
-        now = sum(n * li.log_likelihoods([w], index, table)[0, 0] for w, n in counts.items())
+        table = np.append(li.fit_pieces(counts, pieces), [li.RARE_CHARACTER])[:, None]
+        now = sum(n * li.log_likelihoods([w], pieces, table)[0, 0] for w, n in counts.items())
         assert now >= before
         before = now
 
