@@ -195,9 +195,15 @@ def train(labelled: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col
 
     rows = labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     rows = rows.where("lang IS NOT NULL AND id IS NOT NULL")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
+    # A hash lets about three times as many through as are used, however large the language.
+    sizes = rows.groupBy("lang").agg((3 * TRAINING_DOCUMENTS / F.count("*")).alias("share"))
+    drawn = rows.select("id", "lang").withColumn("draw", F.xxhash64("id") / F.lit(2.0**64) + 0.5)
+    order = Window.partitionBy("lang").orderBy("draw", "id")
     chosen = (
-        rows.select("id", "lang").withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= TRAINING_DOCUMENTS)
+        drawn.join(broadcast_if_small(stored(sizes, "sizes")), "lang")
+        .where("draw < share")
+        .withColumn("nth", F.row_number().over(order))
+        .where(F.col("nth") <= TRAINING_DOCUMENTS)
     )
     chosen = broadcast_if_small(stored(chosen.select("id", "lang").distinct(), "training"))
     fitted = (

@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -78,9 +78,9 @@ def fingerprint(texts: Column) -> Column:
     Equal texts have equal fingerprints. That of a NULL or empty text is empty.
     """
 
-    @F.pandas_udf("string")
-    def sign(batch: pd.Series) -> pd.Series:
-        return pd.Series([signatures(text).astype(">u4").tobytes().hex() for text in batch], dtype=object)
+    @F.arrow_udf("string")
+    def sign(batch: pa.Array) -> pa.Array:
+        return pa.array((signatures(text.as_py()).astype(">u4").tobytes().hex() for text in batch), pa.string())
 
     return sign(texts)
 
@@ -88,10 +88,9 @@ def fingerprint(texts: Column) -> Column:
 def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
     """Similarity of two fingerprint columns, 0 to 1, or 0 where it is below ``least``."""
 
-    @F.pandas_udf("double")
-    def compare(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series(
-            [1.0 if x == y else similarity(_read(x), _read(y), least) for x, y in zip(left, right, strict=True)], dtype=float
-        )
+    @F.arrow_udf("double")
+    def compare(left: pa.Array, right: pa.Array) -> pa.Array:
+        pairs = ((x.as_py(), y.as_py()) for x, y in zip(left, right, strict=True))
+        return pa.array((1.0 if x == y else similarity(_read(x), _read(y), least) for x, y in pairs), pa.float64())
 
     return compare(a, b)

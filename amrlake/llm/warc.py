@@ -29,10 +29,12 @@ from amrlake.sources.storage import new_run_root
 
 # Archive files are closed beyond this size.
 FILE_BYTES = 1 << 30
-# Records with at most this many bytes between them are fetched together, up to so many at once.
+# Records with at most GAP_BYTES between them are fetched together, up to READ_BYTES at once.
 GAP_BYTES = 1 << 16
 READ_BYTES = 1 << 23
 COMPRESSION = 6
+# Bytes of an archive that one task reads.
+TASK_BYTES = 1 << 24
 INDEX = "id {}, url string, record_type string, payload_digest string, file string, offset bigint, length bigint"
 RECORDS = "id {}, record_type string, refers_to string, payload_bytes bigint, payload_digest string, payload binary"
 
@@ -182,7 +184,9 @@ def read_records(index: DataFrame, folder: str, with_payload: bool = True) -> Da
                 yield pa.RecordBatch.from_pylist(records, schema)
 
     chosen = index.select("id", "file", "offset", "length")
-    ordered = chosen.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    # Index rows are small and what they point to is not, so tasks are sized by the latter.
+    tasks = 1 + (chosen.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES
+    ordered = chosen.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return ordered.mapInArrow(read, RECORDS.format(kind))
 
 
