@@ -19,9 +19,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One field: a double-quoted span (doubled quotes allowed inside) or a run of
-# non-comma characters, always preceded by a comma (one is prepended to the line).
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# One field, always preceded by a comma (one is prepended to the line): characters
+# other than commas, and double-quoted spans (doubled quotes allowed inside) with
+# commas or without. A quote that is never closed is an ordinary character. The
+# possessive quantifiers never step back, so a field may be of any length.
+FIELD_PATTERN = r',((?:[^",]++|"(?:[^"]++|"")*+"|")*+)'
 
 # A plain decimal number: optional sign, digits with optional decimals, optional exponent.
 DOUBLE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -34,7 +36,12 @@ STRICT_WHOLE_PATTERN = r"^[+-]?[0-9]+$"
 MISSING_TOKENS = ("", "NA", "-")
 
 # <U+XXXX> escapes some exports use in place of non-ASCII characters.
-UNICODE_ESCAPE_PATTERN = r"<U\+([0-9A-Fa-f]{4})>"
+# A character beyond the first 65,536 takes two escapes, a surrogate pair; half a pair
+# is no character and stays as it is.
+UNICODE_ESCAPE_PATTERN = (
+    r"<U\+(?:[0-9A-CE-Fa-ce-f][0-9A-Fa-f]{3}|[Dd][0-7][0-9A-Fa-f]{2})>"
+    r"|<U\+[Dd][89ABab][0-9A-Fa-f]{2}><U\+[Dd][C-Fc-f][0-9A-Fa-f]{2}>"
+)
 
 # Readable infection type for each specimen code.
 INFECTION_TYPES = {
@@ -79,15 +86,13 @@ def is_bad_number(field: Column, type_name: str) -> Column:
 
 
 def repair_unicode_escapes(text: Column) -> Column:
-    """Replace every <U+XXXX> escape with the character of that code point."""
-    codes = F.regexp_extract_all(text, F.lit(UNICODE_ESCAPE_PATTERN), 1)
+    """Replace every <U+XXXX> escape, or surrogate pair of them, with its character."""
+    escapes = F.regexp_extract_all(text, F.lit(UNICODE_ESCAPE_PATTERN), 0)
     return F.aggregate(
-        codes,
+        escapes,
         text,
-        lambda acc, code: F.replace(
-            acc,
-            F.concat(F.lit("<U+"), code, F.lit(">")),
-            F.decode(F.unhex(code), "UTF-16BE"),
+        lambda acc, escape: F.replace(
+            acc, escape, F.decode(F.unhex(F.translate(escape, "<U+>", "")), "UTF-16BE")
         ),
     )
 

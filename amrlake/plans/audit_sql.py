@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from amrlake.functions.parsing import DOUBLE_PATTERN, STRICT_WHOLE_PATTERN, UNICODE_ESCAPE_PATTERN
+from amrlake.functions.parsing import DOUBLE_PATTERN, STRICT_WHOLE_PATTERN
 from amrlake.plans.layouts import (
     COUNTRY_COVERAGE,
     LAYOUTS,
@@ -67,7 +67,7 @@ FROM ({kept_lines_sql(layout)}) WHERE len(fields) > 1"""
 
 
 QUARANTINE_BAD_LINES_SQL = (
-    "SELECT * FROM ("
+    "SELECT DISTINCT * FROM ("
     + _union([_quarantine(layout) for layout in LAYOUTS])
     + ") WHERE reason IS NOT NULL"
 )
@@ -180,7 +180,7 @@ REPAIRED_COUNTRY_NAMES_SQL = f"""
 SELECT raw_country, {sql_repair('raw_country')} AS country, count(*) AS rows
 FROM (SELECT nullif({sql_unquote('fields[1]')}, '') AS raw_country
       FROM ({kept_lines_sql(COUNTRY_COVERAGE)}) WHERE len(fields) > 1)
-WHERE regexp_matches(raw_country, {_q(UNICODE_ESCAPE_PATTERN)})
+WHERE regexp_matches(raw_country, '<U\\+[0-9A-Fa-f]{{4}}>')
 GROUP BY raw_country
 """
 

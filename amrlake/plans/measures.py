@@ -94,8 +94,10 @@ def yearly_measures(star: Star, normalize: bool = False) -> DataFrame:
     coverage = coverage_aggregate(star.fact("fact_country_coverage", ()), ["year"])
     capacity = capacity_aggregate(star.fact_system_capacity, ["year"])
     resistance = resistance_aggregate(star.fact("fact_global_amr", ()), ["year"])
+    # Joined on its own year as it is, so that Spark sees one row a year and drops the
+    # join, and the scan behind it, from queries that do not use the column.
     prior = resistance.select(
-        (F.col("year") + 1).alias("year"), F.col("resistance_mean").alias("prior_resistance_mean")
+        F.col("year").alias("prior_year"), F.col("resistance_mean").alias("prior_resistance_mean")
     )
     implementation = implementation_aggregate(star.fact_current_indicators)
 
@@ -103,7 +105,8 @@ def yearly_measures(star: Star, normalize: bool = False) -> DataFrame:
         years.join(coverage, "year", "left")
         .join(capacity, "year", "left")
         .join(resistance, "year", "left")
-        .join(prior, "year", "left")
+        .join(prior, F.col("year") - 1 == F.col("prior_year"), "left")
+        .drop("prior_year")
     )
     df = attach_scalar(df, implementation)
     return finish_measures(df, normalize).withColumns(

@@ -82,10 +82,12 @@ def bad_lines(lines: DataFrame, layout: Layout) -> DataFrame:
 def quarantine_bad_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Data lines that do not fit their export layout, written to a quarantine table.
 
-    The Silver tables are computed independently and keep every row.
+    A line of a file that was stored twice is listed once. The Silver tables are
+    computed independently and keep every row.
     """
     frames = [bad_lines(read_lines(spark, source_dir, layout.table), layout) for layout in LAYOUTS]
-    return write_and_publish(spark, _union(frames), "silver", "quarantine_lines")
+    listed = _union(frames).dropDuplicates(["file_path", "line_no"])
+    return write_and_publish(spark, listed, "silver", "quarantine_lines")
 
 
 def header_checks(lines: DataFrame, layout: Layout) -> DataFrame:

@@ -31,8 +31,6 @@ from amrlake.sources.landing import path_segment, read_lines
 QUANTILE_ACCURACY = 10_000
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
-# Largest number of antibiotics laid out as heatmap columns.
-MAX_HEATMAP_COLUMNS = 1_000
 # Rows returned by the top-k reports.
 TOP_K = 10
 # Share of AST-tested isolates a country-year needs to leave the blind-spot list.
@@ -235,27 +233,15 @@ def report_pathogen_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def report_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Pathogen by antibiotic matrix of mean median resistance, one column per antibiotic.
+    """Pathogen by antibiotic matrix of mean median resistance.
 
-    The column list comes from the antibiotic dimension, whose size is checked
-    first; a larger dimension should use :func:`pathogen_antibiotic_resistance`.
+    One row a pathogen; ``resistance`` maps each antibiotic it was tested against to the
+    mean, so the matrix may have any number of antibiotics.
     """
-    star = _star(spark, source_dir)
-    if star.antibiotic.members > MAX_HEATMAP_COLUMNS:
-        raise ValueError(
-            f"{star.antibiotic.members} antibiotics exceed {MAX_HEATMAP_COLUMNS} heatmap columns; "
-            "use the long form pathogen_antibiotic_resistance"
-        )
-    members = star.dim_antibiotic.orderBy("antibiotic_id").collect()
-    ids = [row["antibiotic_id"] for row in members]
-    matrix = star.fact("fact_global_amr", ("pathogen_id", "antibiotic_id")).groupBy("pathogen_id").pivot("antibiotic_id", ids).agg(
-        F.avg("rate_median")
-    )
-    named = attach_value(matrix, star.pathogen)
-    return named.select(
-        "pathogen_id",
-        "pathogen",
-        *[F.col(f"`{row['antibiotic_id']}`").alias(row["antibiotic"]) for row in members],
+    cells = pathogen_antibiotic_resistance(spark, source_dir).where(F.col("resistance_mean").isNotNull())
+    cell = F.when(F.col("antibiotic").isNotNull(), F.struct("antibiotic", "resistance_mean"))
+    return cells.groupBy("pathogen_id", "pathogen").agg(
+        F.map_from_entries(F.array_sort(F.collect_list(cell))).alias("resistance")
     )
 
 

@@ -9,8 +9,6 @@ from __future__ import annotations
 
 from amrlake.functions.parsing import (
     DOUBLE_PATTERN,
-    FIELD_PATTERN,
-    UNICODE_ESCAPE_PATTERN,
     WHOLE_DECIMAL_PATTERN,
 )
 from amrlake.plans.layouts import (
@@ -23,6 +21,10 @@ from amrlake.plans.layouts import (
     Layout,
 )
 
+# Fields and character escapes, spelled out here so that a wrong pattern of the jobs shows.
+FIELD_PATTERN = r',((?:[^",]|"(?:[^"]|"")*"|")*)'
+UNICODE_ESCAPE_PATTERN = r"<U\+([0-9A-Fa-f]{4})>"
+
 
 def _q(text: str) -> str:
     return "'" + text.replace("'", "''") + "'"

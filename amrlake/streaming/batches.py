@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,11 +35,18 @@ class BatchOutputs:
         row = self.spark.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string")
         row.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
 
+    @staticmethod
+    def _only_if_missing(error: AnalysisException) -> None:
+        """A folder that no batch has written yet is an empty table; any other error is one."""
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise error
+
     def committed(self) -> DataFrame:
         """One committed attempt per batch id (the smallest, if a batch committed twice)."""
         try:
             commits = self.spark.read.parquet(f"{self.root}/_commits")
-        except Exception:
+        except AnalysisException as error:
+            self._only_if_missing(error)
             return self.spark.createDataFrame([], "batch_id long, attempt string")
         return commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
 
@@ -51,7 +59,8 @@ class BatchOutputs:
             rows = self.spark.read.schema(
                 f"{schema}, batch_id long, attempt string"
             ).parquet(f"{self.root}/{name}")
-        except Exception:
+        except AnalysisException as error:
+            self._only_if_missing(error)
             return self.spark.createDataFrame([], f"{schema}, batch_id long")
         kept = rows.join(committed, ["batch_id", "attempt"], "left_semi")
         return kept.drop("attempt")

@@ -57,10 +57,14 @@ def is_coverage_file(path: F.Column) -> F.Column:
 
 
 def current_coverage(outputs: BatchOutputs) -> DataFrame:
-    """Per source file, the rows of its latest applied delivery."""
-    rows = outputs.read("coverage_rows", COVERAGE_SCHEMA)
-    latest = rows.groupBy("file_path").agg(F.max("delivery").alias("delivery"))
-    return rows.join(latest, ["file_path", "delivery"], "left_semi").select(
+    """Per source file, the rows of its latest applied delivery.
+
+    A delivery that the log repeats in a later batch is stored again there; the rows of
+    one batch count.
+    """
+    rows = outputs.read("coverage_rows", COVERAGE_SCHEMA).withColumn("applied", F.struct("delivery", "batch_id"))
+    latest = rows.groupBy("file_path").agg(F.max("applied").alias("applied"))
+    return rows.join(latest, ["file_path", "applied"], "left_semi").select(
         *SILVER_COLUMNS["coverage_maps"]
     )
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 
 from amrlake.plans.layouts import COUNTRY_COVERAGE
-from amrlake.plans.quality import bad_lines
+from amrlake.plans.quality import bad_lines, quarantine_bad_lines
 from amrlake.plans.silver import (
     country_coverage_rows,
     indicator_rows,
@@ -180,3 +180,11 @@ def test_quarantine_reasons(spark):
     )
     got = sorted((r["line_no"], r["reason"]) for r in bad_lines(lines, COUNTRY_COVERAGE).collect())
     assert got == [(4, "bad_number"), (5, "field_count"), (6, "bad_number"), (7, "bad_number"), (9, "field_count")]
+
+
+def test_a_file_stored_twice_is_quarantined_once(spark, scratch):
+    lines = lines_frame(spark, COVERAGE_FILE, ['"Dorne",7', '"Esta",1,1,1,1,1'])
+    for table in ("coverage_lines", "signal_lines", "system_lines", "indicator_lines"):
+        stored = lines.unionAll(lines) if table == "coverage_lines" else lines.limit(0)
+        stored.write.parquet(f"{scratch}/{table}.parquet")
+    assert [(r["line_no"], r["reason"]) for r in quarantine_bad_lines(spark, scratch).collect()] == [(1, "field_count")]

@@ -68,10 +68,8 @@ def test_heatmap_matches_the_long_form(spark, small_dir):
     expected = {(r["pathogen_id"], r["antibiotic"]): r["resistance_mean"] for r in long}
     got = {}
     for row in wide:
-        for column, value in row.asDict().items():
-            if column in ("pathogen_id", "pathogen") or value is None:
-                continue
-            got[(row["pathogen_id"], column)] = value
-    expected = {k: v for k, v in expected.items() if v is not None}
+        for antibiotic, value in row["resistance"].items():
+            got[(row["pathogen_id"], antibiotic)] = value
+    expected = {k: v for k, v in expected.items() if v is not None and k[1] is not None}
     assert got.keys() == expected.keys()
     assert all(abs(got[k] - expected[k]) < 1e-9 for k in got)

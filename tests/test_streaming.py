@@ -83,7 +83,8 @@ def test_redelivered_files_replace_their_rows(spark, small_dir, scratch):
     outputs = BatchOutputs(spark, f"{scratch}/state")
     rows = arrivals.orderBy("landed_at").collect()
     resend = [r.asDict() | {"arrival_id": r["arrival_id"] + 10_000_000, "channel": "resend"} for r in rows[:5]]
-    for part, chunk in enumerate((rows, resend)):
+    # The last part repeats log entries that earlier batches have applied.
+    for part, chunk in enumerate((rows, resend, [*rows[-20:], *resend])):
         spark.createDataFrame(chunk, arrivals.schema).write.parquet(f"{landing}/part={part}")
         stream = spark.readStream.schema(ARRIVAL_SCHEMA).option("recursiveFileLookup", "true").parquet(landing)
         run_foreach(stream, merge_batch_writer(outputs, lines), f"{scratch}/cp")
