@@ -233,7 +233,8 @@ def identify(texts: Column, model: LanguageModel) -> Column:
                 rows.extend(model.predict(block, remembered, scores))
             yield pd.DataFrame(rows, columns=["lang_pred", "score"])
 
-    return predict(texts)
+    # Spark evaluates a deterministic function again for every filter and column that uses it.
+    return predict.asNondeterministic()(texts)
 
 
 def blocks(texts: pd.Series) -> Iterator[list[str | None]]:
