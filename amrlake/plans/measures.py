@@ -135,14 +135,13 @@ def grand_total(star: Star) -> DataFrame:
     """All measures over every window row as one row, recomputed from the facts."""
     coverage = coverage_aggregate(star.fact("fact_country_coverage", ()), [])
     capacity = capacity_aggregate(star.fact_system_capacity, [])
-    resistance = resistance_aggregate(star.fact("fact_global_amr", ()), [])
-    prior_year = star.end - 1
-    prior = star.fact("fact_global_amr", ()).where(F.col("year") == prior_year).agg(
-        F.avg("rate_median").alias("prior_resistance_mean")
+    prior_rate = F.when(F.col("year") == star.end - 1, F.col("rate_median"))
+    resistance = star.fact("fact_global_amr", ()).agg(
+        F.avg("rate_median").alias("resistance_mean"), F.avg(prior_rate).alias("prior_resistance_mean")
     )
     implementation = implementation_aggregate(star.fact_current_indicators)
     df = coverage
-    for part in (capacity, resistance, prior, implementation):
+    for part in (capacity, resistance, implementation):
         df = attach_scalar(df, part)
     df = finish_measures(df)
     return df.select(
@@ -231,10 +230,6 @@ def specimen_measures(star: Star, specimen: str = "BLOOD") -> DataFrame:
     )
 
 
-def member_year_roster(dim_df: DataFrame, star: Star) -> DataFrame:
-    return dim_df.withColumn("year", F.explode(F.sequence(F.lit(star.start), F.lit(star.end))))
-
-
 def ast_by_member_year(star: Star, key: str) -> DataFrame:
     """sum(isolates_with_ast) / sum(isolates) per member of ``key`` and year."""
     rows = star.fact("fact_country_coverage", ("geography_id", "infection_id"))

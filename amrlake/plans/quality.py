@@ -90,21 +90,24 @@ def quarantine_bad_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_and_publish(spark, listed, "silver", "quarantine_lines")
 
 
-def header_checks(lines: DataFrame, layout: Layout) -> DataFrame:
-    """First header line of every file of one export, with its field count."""
-    parsed = export_lines(lines, layout)
+def first_headers(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Per file of one export, ``header``: the number and fields of its first header line, or NULL."""
     token = layout.header_token
-    is_header = F.col("value").contains(token) & F.exists(
-        F.col("fields"), lambda f: number_text(f) == F.lit(token)
+    # Only lines that hold the header's word are split into fields.
+    candidates = lines.withColumn("value", F.when(F.col("value").contains(token), F.col("value")))
+    is_header = F.exists("fields", lambda f: number_text(f) == F.lit(token))
+    return export_lines(candidates, layout).groupBy("file_path").agg(
+        F.min(F.when(is_header, F.struct("line_no", "fields"))).alias("header")
     )
-    first = parsed.groupBy("file_path").agg(
-        F.min(F.when(is_header, F.struct(F.col("line_no"), F.size("fields").alias("n")))).alias("h")
-    )
-    header_fields = F.col("h.n")
-    return first.select(
+
+
+def header_checks(lines: DataFrame, layout: Layout) -> DataFrame:
+    """First header line of every file of one export, with its field count."""
+    header_fields = F.when(F.col("header").isNotNull(), F.size("header.fields"))
+    return first_headers(lines, layout).select(
         "file_path",
         F.lit(layout.export).alias("export"),
-        F.col("h.line_no").alias("header_line_no"),
+        F.col("header.line_no").alias("header_line_no"),
         header_fields.cast("int").alias("header_fields"),
         F.lit(layout.field_count).alias("expected_fields"),
         F.coalesce(header_fields == F.lit(layout.field_count), F.lit(False)).alias("valid"),
@@ -121,16 +124,10 @@ def normalize_headers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean column names from each export's header: ASCII letters and digits only."""
     frames = []
     for layout in LAYOUTS:
-        lines = read_lines(spark, source_dir, layout.table)
-        checks = header_checks(lines, layout).where(F.col("header_line_no").isNotNull())
-        header_lines = export_lines(lines, layout).join(
-            checks.select("file_path", F.col("header_line_no").alias("line_no")), ["file_path", "line_no"]
-        )
-        # A file stored twice repeats its header line; keep one copy.
-        header_lines = header_lines.dropDuplicates(["file_path", "line_no"])
+        headers = first_headers(read_lines(spark, source_dir, layout.table), layout)
         frames.append(
-            header_lines.select(
-                "file_path", F.posexplode("fields").alias("position", "raw")
+            headers.select(
+                "file_path", F.posexplode("header.fields").alias("position", "raw")
             ).select(
                 "file_path",
                 (F.col("position") + 1).cast("int").alias("position"),
@@ -213,10 +210,11 @@ def overlapping_exports(spark: SparkSession, source_dir: str) -> DataFrame:
     per_grain = rows.groupBy(*grain).agg(
         F.count(F.lit(1)).alias("copies"),
         F.countDistinct("file_path").alias("files"),
-        F.countDistinct(metrics).alias("versions"),
+        F.min(metrics).alias("least"),
+        F.max(metrics).alias("most"),
     )
     return per_grain.where(F.col("copies") > 1).select(
-        *grain, "copies", "files", (F.col("versions") == 1).alias("identical")
+        *grain, "copies", "files", F.col("least").eqNullSafe(F.col("most")).alias("identical")
     )
 
 

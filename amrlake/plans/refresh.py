@@ -26,7 +26,7 @@ from amrlake.plans.star import (
     WINDOW_START,
     Star,
 )
-from amrlake.sources.storage import new_run_root, overwrite_table, publish_table, written_rows
+from amrlake.sources.storage import new_run_root, overwrite_table, publish_tables, written_rows
 
 DIMENSION_ATTRIBUTES = {
     "dim_geography": ("geography", "geography_id", "country"),
@@ -109,16 +109,16 @@ def write_gold(spark: SparkSession, silver_root: str, root: str, start: int = WI
     return dims + facts
 
 
-def _publish(spark: SparkSession, layer: str, root: str, counts: list[tuple[str, int]]) -> None:
-    for name, _ in counts:
-        publish_table(spark, layer, name, f"{root}/{name}")
+def _entries(layer: str, root: str, counts: list[tuple[str, int]]) -> list[tuple[str, str, str]]:
+    """Catalog entries of the tables written under ``root``."""
+    return [(layer, name, f"{root}/{name}") for name, _ in counts]
 
 
 def bronze_to_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the six cleaning jobs and write the Silver tables; rows written per table."""
     root = new_run_root(spark, "silver")
     counts = write_silver(spark, source_dir, root)
-    _publish(spark, "silver", root, counts)
+    publish_tables(spark, _entries("silver", root, counts))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -127,7 +127,7 @@ def build_star_schema(spark: SparkSession, source_dir: str, start: int = WINDOW_
     root = new_run_root(spark, "star")
     write_silver(spark, source_dir, f"{root}/silver")
     counts = write_gold(spark, f"{root}/silver", f"{root}/gold", start, end)
-    _publish(spark, "gold", f"{root}/gold", counts)
+    publish_tables(spark, _entries("gold", f"{root}/gold", counts))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -140,9 +140,8 @@ def rebuild_all(spark: SparkSession, source_dir: str, start: int = WINDOW_START,
     root = new_run_root(spark, "rebuild")
     silver_counts = write_silver(spark, source_dir, f"{root}/silver")
     gold_counts = write_gold(spark, f"{root}/silver", f"{root}/gold", start, end)
-    _publish(spark, "silver", f"{root}/silver", silver_counts)
-    _publish(spark, "gold", f"{root}/gold", gold_counts)
-    publish_table(spark, "rebuild", "root", root)
+    tables = _entries("silver", f"{root}/silver", silver_counts) + _entries("gold", f"{root}/gold", gold_counts)
+    publish_tables(spark, [*tables, ("rebuild", "root", root)])
     rows = [("silver", name, count) for name, count in silver_counts] + [
         ("gold", name, count) for name, count in gold_counts
     ]

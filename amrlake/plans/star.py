@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from amrlake.operators.keys import Dimension, dense_keys
 from amrlake.operators.lookup import lookup_key
 from amrlake.plans.silver import SilverTables
-from amrlake.sources.storage import checkpoint_dir, write_and_publish
+from amrlake.sources.storage import checkpoint_dir, new_run_root, overwrite_table
 
 # Default reporting window, both ends included.
 WINDOW_START = 2019
@@ -316,10 +316,19 @@ TABLE_COLUMNS = {
 PARTITIONED_BY_YEAR = {"fact_country_coverage", "fact_global_pathogen", "fact_global_amr", "fact_system_capacity"}
 
 
-def write_gold_table(star: Star, name: str, root: str | None = None) -> DataFrame:
-    df = star.table(name).select(*TABLE_COLUMNS[name])
-    partition_by = ["year"] if name in PARTITIONED_BY_YEAR else None
-    return write_and_publish(star.spark, df, "gold", name, partition_by=partition_by, root=root)
+def write_gold_table(star: Star, name: str) -> DataFrame:
+    """Write one table on its own and read it back.
+
+    It does not become part of the current Gold, whose keys belong to the
+    dimensions and facts of one complete build.
+    """
+    return _written(star.spark, star.table(name).select(*TABLE_COLUMNS[name]), name)
+
+
+def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    path = f"{new_run_root(spark, 'gold')}/{name}"
+    overwrite_table(df, path, ["year"] if name in PARTITIONED_BY_YEAR else None)
+    return spark.read.parquet(path).select(*df.columns)
 
 
 def _gold(spark: SparkSession, source_dir: str, name: str, start: int, end: int) -> DataFrame:
@@ -328,7 +337,7 @@ def _gold(spark: SparkSession, source_dir: str, name: str, start: int, end: int)
 
 def dim_year(spark: SparkSession, source_dir: str, start: int = WINDOW_START, end: int = WINDOW_END) -> DataFrame:
     """Every year of the reporting window, with or without data."""
-    return write_and_publish(spark, year_range(spark, start, end), "gold", "dim_year")
+    return _written(spark, year_range(spark, start, end), "dim_year")
 
 
 def dim_geography(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,15 +80,40 @@ def publish_table(spark: SparkSession, layer: str, name: str, path: str) -> None
     The catalog is append-only: each publication adds one small file, so a
     reader sees either the old or the new version, and nothing is deleted.
     """
-    entry = spark.createDataFrame(
-        [(layer, name, path, uuid.uuid4().hex)], "layer string, table_name string, path string, entry string"
+    publish_tables(spark, [(layer, name, path)])
+
+
+def publish_tables(spark: SparkSession, tables: list[tuple[str, str, str]]) -> None:
+    """Publish (layer, name, path) entries in one file, so that readers see all of them or none."""
+    entries = spark.createDataFrame(
+        [(*table, uuid.uuid4().hex) for table in tables],
+        "layer string, table_name string, path string, entry string",
     ).withColumn("published_at", F.current_timestamp())
-    entry.coalesce(1).write.mode("append").parquet(f"{lake_root(spark)}/{CATALOG}")
+    entries.coalesce(1).write.mode("append").parquet(f"{lake_root(spark)}/{CATALOG}")
+
+
+def job_root(spark: SparkSession, job: str, source_dir: str, rebuild: bool = False) -> str:
+    """Folder with the output and the progress of an incremental job over ``source_dir``.
+
+    Every call gives the same folder, so the job goes on where it stopped;
+    ``rebuild`` starts a new one, which later calls then go on with.
+    """
+    name = f"{job} {source_dir.rstrip('/')}"
+    root = None if rebuild else current_path(spark, "jobs", name)
+    if root is None:
+        root = new_run_root(spark, job)
+        publish_table(spark, "jobs", name, root)
+    return root
 
 
 def current_path(spark: SparkSession, layer: str, name: str) -> str | None:
-    """Path of the most recently published version of ``layer.name``."""
-    catalog = spark.read.parquet(f"{lake_root(spark)}/{CATALOG}")
+    """Path of the most recently published version of ``layer.name``, if there is one."""
+    try:
+        catalog = spark.read.parquet(f"{lake_root(spark)}/{CATALOG}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
     latest = (
         catalog.where((F.col("layer") == layer) & (F.col("table_name") == name))
         .orderBy(F.col("published_at").desc(), F.col("entry").desc())

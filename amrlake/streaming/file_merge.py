@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from amrlake.plans.layouts import COUNTRY_COVERAGE
 from amrlake.plans.silver import SILVER_COLUMNS, country_coverage_rows
 from amrlake.sources.landing import ARRIVAL_SCHEMA, file_name, read_lines, stream_table
-from amrlake.sources.storage import new_run_root
+from amrlake.sources.storage import job_root
 from amrlake.streaming.batches import BatchOutputs
 
 COVERAGE_SCHEMA = (
@@ -69,9 +69,9 @@ def current_coverage(outputs: BatchOutputs) -> DataFrame:
     )
 
 
-def upsert_silver_by_file(spark: SparkSession, source_dir: str) -> DataFrame:
+def upsert_silver_by_file(spark: SparkSession, source_dir: str, rebuild: bool = False) -> DataFrame:
     """Merge every logged delivery of a coverage file into Silver, replacing earlier rows."""
-    root = new_run_root(spark, "merge")
+    root = job_root(spark, "merge", source_dir, rebuild)
     outputs = BatchOutputs(spark, f"{root}/coverage")
     lines = read_lines(spark, source_dir, "coverage_lines")
     query = (

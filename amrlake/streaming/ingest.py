@@ -10,7 +10,8 @@ above it, so a file can only be cleaned whole and in line order. Their lines
 are staged per micro-batch, and every file touched by a batch is cleaned again
 from all of its staged lines; readers keep, per file, the newest cleaning.
 
-A rebuild starts a new output folder and a new checkpoint.
+Calling a job again goes on from its last checkpoint and reads only what has
+landed since. A rebuild starts a new output folder and a new checkpoint.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from amrlake.plans.silver import (
     reporting_status_rows,
 )
 from amrlake.sources.landing import ARRIVAL_SCHEMA, LINE_SCHEMA, file_name, stream_table
-from amrlake.sources.storage import new_run_root
+from amrlake.sources.storage import job_root, publish_table, write_and_publish
 from amrlake.streaming.batches import BatchOutputs
 
 
@@ -46,12 +47,15 @@ def start_line_ingest(
     return writer.start()
 
 
-def _run_line_ingest(spark: SparkSession, source_dir: str, table: str, transform, silver: str) -> DataFrame:
-    root = new_run_root(spark, "stream")
+def _run_line_ingest(
+    spark: SparkSession, source_dir: str, table: str, transform, silver: str, rebuild: bool
+) -> DataFrame:
+    root = job_root(spark, f"ingest_{table}", source_dir, rebuild)
     output, checkpoint = f"{root}/{silver}", f"{root}/_checkpoint"
     lines = stream_table(spark, source_dir, table, LINE_SCHEMA)
     query = start_line_ingest(lines, transform, SILVER_COLUMNS[silver], output, checkpoint)
     query.awaitTermination()
+    publish_table(spark, "silver", silver, output)
     return spark.read.schema(
         rows_schema(spark, transform, SILVER_COLUMNS[silver])
     ).parquet(output)
@@ -62,15 +66,15 @@ def rows_schema(spark: SparkSession, transform, columns: list[str]):
     return transform(empty).select(*columns).schema
 
 
-def ingest_new_coverage_files(spark: SparkSession, source_dir: str) -> DataFrame:
+def ingest_new_coverage_files(spark: SparkSession, source_dir: str, rebuild: bool = False) -> DataFrame:
     """Stream newly landed coverage lines into Silver ``coverage_maps``, each line once."""
-    return _run_line_ingest(spark, source_dir, "coverage_lines", country_coverage_rows, "coverage_maps")
+    return _run_line_ingest(spark, source_dir, "coverage_lines", country_coverage_rows, "coverage_maps", rebuild)
 
 
-def ingest_new_signal_files(spark: SparkSession, source_dir: str) -> DataFrame:
+def ingest_new_signal_files(spark: SparkSession, source_dir: str, rebuild: bool = False) -> DataFrame:
     """Stream newly landed pathogen-by-antibiotic lines into Silver, each line once."""
     return _run_line_ingest(
-        spark, source_dir, "signal_lines", pathogen_antibiotic_rows, "pathogen_antibiotic_coverage"
+        spark, source_dir, "signal_lines", pathogen_antibiotic_rows, "pathogen_antibiotic_coverage", rebuild
     )
 
 
@@ -107,19 +111,21 @@ def current_indicators(outputs: BatchOutputs) -> DataFrame:
     )
 
 
-def ingest_new_system_files(spark: SparkSession, source_dir: str) -> DataFrame:
+def ingest_new_system_files(spark: SparkSession, source_dir: str, rebuild: bool = False) -> DataFrame:
     """Stream indicator and reporting-status exports into Silver.
 
     Reporting-status lines are appended line by line. Indicator files are
     cleaned whole: the returned table is the current indicator snapshot, each
-    file cleaned from all of its lines landed so far.
+    file cleaned from all of its lines landed so far. Both become the current
+    Silver tables.
     """
-    root = new_run_root(spark, "stream")
+    root = job_root(spark, "ingest_system_lines", source_dir, rebuild)
+    status_path = f"{root}/{REPORTING_STATUS.silver_table}"
     status = start_line_ingest(
         stream_table(spark, source_dir, "system_lines", LINE_SCHEMA),
         reporting_status_rows,
         SILVER_COLUMNS[REPORTING_STATUS.silver_table],
-        f"{root}/{REPORTING_STATUS.silver_table}",
+        status_path,
         f"{root}/_checkpoint_status",
     )
     outputs = BatchOutputs(spark, f"{root}/indicators")
@@ -132,7 +138,8 @@ def ingest_new_system_files(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     status.awaitTermination()
     indicators.awaitTermination()
-    return current_indicators(outputs)
+    publish_table(spark, "silver", REPORTING_STATUS.silver_table, status_path)
+    return write_and_publish(spark, current_indicators(outputs), "silver", INDICATORS.silver_table)
 
 
 # Arrival monitoring -------------------------------------------------------------
@@ -188,9 +195,9 @@ def daily_counts(outputs: BatchOutputs) -> DataFrame:
     )
 
 
-def arrivals_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+def arrivals_by_day(spark: SparkSession, source_dir: str, rebuild: bool = False) -> DataFrame:
     """Streaming count of landed export files per UTC landing day."""
-    root = new_run_root(spark, "stream")
+    root = job_root(spark, "arrivals", source_dir, rebuild)
     outputs = BatchOutputs(spark, f"{root}/arrivals")
     query = (
         stream_table(spark, source_dir, "file_arrivals", ARRIVAL_SCHEMA)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
+
 from amrlake.plans import measures as M
+from amrlake.plans import refresh
 from amrlake.plans.refresh import rebuild_all, write_gold, write_silver
 from amrlake.plans.silver import SILVER_COLUMNS, silver_rows
-from amrlake.plans.star import DIMENSIONS, FACTS, TABLE_COLUMNS, Star, WrittenStar
+from amrlake.plans.star import DIMENSIONS, FACTS, TABLE_COLUMNS, Star, WrittenStar, dim_geography
 from amrlake.sources.storage import current_path
 
 
@@ -37,6 +40,22 @@ def test_rebuild_counts_and_publication(spark, small_dir):
     root = current_path(spark, "rebuild", "root")
     assert current_path(spark, "gold", "fact_global_amr") == f"{root}/gold/fact_global_amr"
     assert spark.read.parquet(f"{root}/gold/fact_global_amr").count() == counts[("gold", "fact_global_amr")]
+    # A dimension written on its own leaves the current Gold as it is.
+    assert dim_geography(spark, small_dir).count() == counts[("gold", "dim_geography")]
+    assert current_path(spark, "gold", "dim_geography") == f"{root}/gold/dim_geography"
+
+
+def test_failed_silver_write_publishes_nothing(spark, small_dir, monkeypatch):
+    def failing_rows(session, source_dir, table):
+        rows = silver_rows(session, source_dir, table)
+        return rows.where("raise_error('broken export') IS NULL") if table == "coverage_maps" else rows
+
+    layers = [("rebuild", "root"), ("silver", "cta_reporting_status"), ("gold", "dim_year")]
+    before = [current_path(spark, *layer) for layer in layers]
+    monkeypatch.setattr(refresh, "silver_rows", failing_rows)
+    with pytest.raises(Exception, match="broken export"):
+        rebuild_all(spark, small_dir)
+    assert [current_path(spark, *layer) for layer in layers] == before
 
 
 def test_measures_on_written_gold_equal_measures_from_landing(spark, small_dir, scratch):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from amrlake.plans.landing_log import coverage_as_of
 from amrlake.plans.silver import SILVER_COLUMNS, country_coverage_rows, indicator_rows
 from amrlake.sources.landing import ARRIVAL_SCHEMA, LINE_SCHEMA, read_lines
+from amrlake.sources.storage import current_path
 from amrlake.streaming.batches import BatchOutputs
 from amrlake.streaming.file_merge import current_coverage, merge_batch_writer, upsert_silver_by_file
 from amrlake.streaming.ingest import (
@@ -16,6 +17,7 @@ from amrlake.streaming.ingest import (
     current_indicators,
     daily_counts,
     indicator_batch_writer,
+    ingest_new_coverage_files,
     start_line_ingest,
 )
 
@@ -46,6 +48,21 @@ def test_coverage_ingest_resumes_without_loss_or_duplicates(spark, small_dir, sc
     assert as_rows(got) == as_rows(country_coverage_rows(lines).select(*columns))
 
 
+def test_ingest_job_goes_on_with_new_lines_until_it_is_rebuilt(spark, small_dir, scratch):
+    lines = read_lines(spark, small_dir, "coverage_lines")
+    expected = country_coverage_rows(lines).select(*SILVER_COLUMNS["coverage_maps"])
+    early = F.col("line_no") % 2 == 0
+    tables = []
+    for part in (early, ~early):
+        lines.where(part).write.mode("append").parquet(f"{scratch}/coverage_lines.parquet")
+        got = ingest_new_coverage_files(spark, scratch)
+        tables.append(current_path(spark, "silver", "coverage_maps"))
+    assert as_rows(got) == as_rows(expected)
+    assert tables[0] == tables[1]
+    assert as_rows(ingest_new_coverage_files(spark, scratch, rebuild=True)) == as_rows(expected)
+    assert current_path(spark, "silver", "coverage_maps") != tables[0]
+
+
 def brute_daily(arrivals):
     seen = {}
     for row in arrivals.collect():
