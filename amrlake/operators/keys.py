@@ -28,13 +28,25 @@ DEFAULT_ROWS_PER_TASK = 1_000_000
 
 @dataclass(frozen=True)
 class Dimension:
-    """A dimension table with its member count, which bounds its size."""
+    """A dimension table with its member count and the bytes of its names and keys."""
 
     df: DataFrame
     members: int
+    size: int
     key_col: str
     value_col: str
 
+    @classmethod
+    def of(cls, df: DataFrame, key_col: str, value_col: str) -> "Dimension":
+        """Measure a dimension table that has its keys."""
+        return cls(df.select(key_col, value_col), *measured(df, value_col), key_col, value_col)
+
+
+def measured(members: DataFrame, value_col: str) -> tuple[int, int]:
+    """Number of members, and the bytes that their names and keys take."""
+    count, size = members.agg(F.count("*"), F.sum(F.octet_length(F.col(value_col).cast("string")))).first()
+    return count, (size or 0) + 16 * count
+
 
 def dense_keys(
     values: DataFrame,
@@ -46,12 +58,12 @@ def dense_keys(
     checkpoint_dir(values.sparkSession)
     # The distinct members are written once; counting and numbering read them back.
     members = values.select(value_col).where(F.col(value_col).isNotNull()).distinct().checkpoint(eager=True)
-    count = members.count()
+    count, size = measured(members, value_col)
     if count <= rows_per_task:
         numbered = members.withColumn(
             key_col, F.row_number().over(Window.orderBy(value_col)).cast("long")
         )
-        return Dimension(numbered.select(key_col, value_col), count, key_col, value_col)
+        return Dimension(numbered.select(key_col, value_col), count, size, key_col, value_col)
 
     ranges = math.ceil(count / rows_per_task)
     ranged = members.repartitionByRange(ranges, value_col).checkpoint(eager=True)
@@ -71,6 +83,7 @@ def dense_keys(
     return Dimension(
         numbered.select((F.col("_offset") + F.col("_local")).cast("long").alias(key_col), value_col),
         count,
+        size,
         key_col,
         value_col,
     )

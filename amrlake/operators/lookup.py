@@ -1,7 +1,7 @@
 """Joins between facts and dimensions.
 
-A dimension is broadcast only when its member count, known from building its
-keys, is under a fixed bound; otherwise the join is left to a shuffle, where
+A dimension is broadcast only when its size in bytes, measured when its keys are
+built, is under a fixed bound; otherwise the join is left to a shuffle, where
 adaptive execution can still split skewed keys.
 """
 
@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from amrlake.operators.keys import Dimension
 
-# Largest member count of a dimension that is broadcast to every task.
-BROADCAST_MEMBERS = 200_000
+# Largest dimension, in bytes, that is broadcast to every executor.
+BROADCAST_BYTES = 32 << 20
 
 
 def sized(dim: Dimension, df: DataFrame | None = None) -> DataFrame:
     """The dimension (or a projection of it) with a broadcast hint if its size allows."""
     table = dim.df if df is None else df
-    return F.broadcast(table) if dim.members <= BROADCAST_MEMBERS else table
+    return F.broadcast(table) if dim.size <= BROADCAST_BYTES else table
 
 
 def lookup_key(fact: DataFrame, dim: Dimension, fact_col: str, how: str = "left") -> DataFrame:

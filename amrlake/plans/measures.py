@@ -24,7 +24,9 @@ Measures (ratios are fractions):
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from amrlake.functions.blank import (
@@ -38,6 +40,7 @@ from amrlake.functions.blank import (
 from amrlake.operators.lookup import slice_by
 from amrlake.plans.star import Star
 
+
 def attach_scalar(df: DataFrame, scalar: DataFrame) -> DataFrame:
     """Add the columns of a one-row aggregate to every row, as one scalar subquery.
 
@@ -51,25 +54,25 @@ def attach_scalar(df: DataFrame, scalar: DataFrame) -> DataFrame:
 # Aggregates per fact ---------------------------------------------------------
 
 
-def coverage_aggregate(fact: DataFrame, keys: list[str]) -> DataFrame:
-    """A (ast_completeness) and D (testing_density) over coverage rows, by ``keys``."""
-    grouped = fact.groupBy(*keys) if keys else fact.groupBy()
-    return grouped.agg(
+def coverage_aggregate(star: Star, keys: list[str], *more: Column) -> DataFrame:
+    """A (ast_completeness), D (testing_density) and ``more`` over coverage rows, by ``keys``."""
+    return star.aggregate(
+        "fact_country_coverage",
+        keys,
         safe_ratio(F.sum("isolates_with_ast"), F.sum("isolates")).alias("ast_completeness"),
         F.avg("bcis_per_million").alias("testing_density"),
+        *more,
     )
 
 
-def capacity_aggregate(fact: DataFrame, keys: list[str]) -> DataFrame:
-    grouped = fact.groupBy(*keys) if keys else fact.groupBy()
-    return grouped.agg(
+def capacity_aggregate(star: Star, keys: list[str]) -> DataFrame:
+    return star.fact_system_capacity.groupBy(*keys).agg(
         safe_ratio(F.sum("reporting_any_bci"), F.sum("enrolled_ctas")).alias("active_reporting")
     )
 
 
-def resistance_aggregate(fact: DataFrame, keys: list[str]) -> DataFrame:
-    grouped = fact.groupBy(*keys) if keys else fact.groupBy()
-    return grouped.agg(F.avg("rate_median").alias("resistance_mean"))
+def resistance_aggregate(star: Star, keys: list[str], *more: Column) -> DataFrame:
+    return star.aggregate("fact_global_amr", keys, F.avg("rate_median").alias("resistance_mean"), *more)
 
 
 def implementation_aggregate(indicators: DataFrame) -> DataFrame:
@@ -91,9 +94,9 @@ def implementation_aggregate(indicators: DataFrame) -> DataFrame:
 def yearly_measures(star: Star, normalize: bool = False) -> DataFrame:
     """Every measure per year of the window, years without data included."""
     years = star.dim_year
-    coverage = coverage_aggregate(star.fact("fact_country_coverage", ()), ["year"])
-    capacity = capacity_aggregate(star.fact_system_capacity, ["year"])
-    resistance = resistance_aggregate(star.fact("fact_global_amr", ()), ["year"])
+    coverage = coverage_aggregate(star, ["year"])
+    capacity = capacity_aggregate(star, ["year"])
+    resistance = resistance_aggregate(star, ["year"])
     # Joined on its own year as it is, so that Spark sees one row a year and drops the
     # join, and the scan behind it, from queries that do not use the column.
     prior = resistance.select(
@@ -133,8 +136,8 @@ def finish_measures(df: DataFrame, normalize: bool = False) -> DataFrame:
 
 def grand_total(star: Star) -> DataFrame:
     """All measures over every window row as one row, recomputed from the facts."""
-    coverage = coverage_aggregate(star.fact("fact_country_coverage", ()), [])
-    capacity = capacity_aggregate(star.fact_system_capacity, [])
+    coverage = coverage_aggregate(star, [])
+    capacity = capacity_aggregate(star, [])
     prior_rate = F.when(F.col("year") == star.end - 1, F.col("rate_median"))
     resistance = star.fact("fact_global_amr", ()).agg(
         F.avg("rate_median").alias("resistance_mean"), F.avg(prior_rate).alias("prior_resistance_mean")
@@ -168,18 +171,7 @@ def country_year_roster(star: Star) -> DataFrame:
 
 def country_year_measures(star: Star) -> DataFrame:
     """Every measure per country and year; country-less facts repeat their yearly value."""
-    roster = country_year_roster(star)
-    coverage = coverage_aggregate(
-        star.fact("fact_country_coverage", ("geography_id",)).where(F.col("geography_id").isNotNull()),
-        ["geography_id", "year"],
-    )
-    capacity = capacity_aggregate(star.fact_system_capacity, ["year"])
-    resistance = resistance_aggregate(star.fact("fact_global_amr", ()), ["year"])
-    implementation = implementation_aggregate(star.fact_current_indicators)
-    df = roster.join(coverage, ["geography_id", "year"], "left")
-    df = df.join(F.broadcast(capacity), "year", "left").join(F.broadcast(resistance), "year", "left")
-    df = finish_measures(attach_scalar(df, implementation))
-    return df.select(
+    return measure_table(star, ("geography_id", "year")).select(
         "geography_id",
         "country",
         "year",
@@ -193,53 +185,6 @@ def country_year_measures(star: Star) -> DataFrame:
     )
 
 
-def country_measures(star: Star) -> DataFrame:
-    """Coverage measures per geography member over all window years and specimens."""
-    coverage = coverage_aggregate(
-        star.fact("fact_country_coverage", ("geography_id",)).where(F.col("geography_id").isNotNull()),
-        ["geography_id"],
-    )
-    df = star.dim_geography.join(coverage, "geography_id", "left")
-    implementation = implementation_aggregate(star.fact_current_indicators)
-    return finish_measures(attach_scalar(df, implementation))
-
-
-def specimen_measures(star: Star, specimen: str = "BLOOD") -> DataFrame:
-    """Yearly measures with facts that carry a specimen restricted to one code."""
-    member = F.col("specimen") == F.lit(specimen)
-    coverage_rows = slice_by(star.fact("fact_country_coverage", ("infection_id",)), star.infection, member)
-    resistance_rows = slice_by(star.fact("fact_global_amr", ("infection_id",)), star.infection, member)
-    coverage = coverage_aggregate(coverage_rows, ["year"])
-    resistance = resistance_aggregate(resistance_rows, ["year"])
-    capacity = capacity_aggregate(star.fact_system_capacity, ["year"])
-    implementation = implementation_aggregate(star.fact_current_indicators)
-    df = (
-        star.dim_year.join(coverage, "year", "left")
-        .join(resistance, "year", "left")
-        .join(capacity, "year", "left")
-    )
-    df = finish_measures(attach_scalar(df, implementation))
-    return df.select(
-        "year",
-        "ast_completeness",
-        "testing_density",
-        "resistance_mean",
-        "active_reporting",
-        "reliability_score",
-        "strict_trend",
-    )
-
-
-def ast_by_member_year(star: Star, key: str) -> DataFrame:
-    """sum(isolates_with_ast) / sum(isolates) per member of ``key`` and year."""
-    rows = star.fact("fact_country_coverage", ("geography_id", "infection_id"))
-    return rows.where(F.col(key).isNotNull()).groupBy(key, "year").agg(
-        safe_ratio(F.sum("isolates_with_ast"), F.sum("isolates")).alias("ast_completeness"),
-        F.avg("bcis_per_million").alias("testing_density"),
-        F.countDistinct("geography_id").alias("countries"),
-    )
-
-
 def yearly_reliability(star: Star) -> DataFrame:
     """year -> reliability_score, a table of at most one row per window year."""
     return yearly_measures(star).select("year", "reliability_score")
@@ -252,23 +197,58 @@ def with_year_reliability(df: DataFrame, star: Star) -> DataFrame:
     )
 
 
-def measure_table(star: Star, by: tuple[str, ...] = ("year",), specimen: str | None = None) -> DataFrame:
-    """Every measure at one grain: the grand total, per year, per country, or per country and year.
+# Key columns of the facts that measures aggregate.
+COVERAGE_KEYS = ("year", "geography_id", "infection_id")
+RESISTANCE_KEYS = ("year", "infection_id", "pathogen_id", "antibiotic_id")
+CAPACITY_KEYS = ("year",)
+
 
-    ``specimen`` slices the facts that carry a specimen (yearly grain only).
-    Output rows are dense: every window year and every country member appears.
+def _sliced(star: Star, aggregate: Callable, own: tuple[str, ...], by: tuple[str, ...], slices: dict[str, str]) -> DataFrame:
+    """Aggregate one fact by those keys of ``by`` that it has, for the sliced members only.
+
+    Sliced keys are grouped too, so that the slice picks from the few grouped rows.
     """
-    grain = tuple(sorted(by))
-    if specimen is not None:
-        if grain != ("year",):
-            raise ValueError("a specimen slice is evaluated per year")
-        return specimen_measures(star, specimen)
-    if grain == ():
-        return grand_total(star)
-    if grain == ("year",):
-        return yearly_measures(star)
-    if grain == ("geography_id",):
-        return country_measures(star)
-    if grain == ("geography_id", "year"):
-        return country_year_measures(star)
-    raise ValueError(f"no measure grain {by!r}; use year and/or geography_id")
+    applied = {key: member for key, member in slices.items() if key in own}
+    df = aggregate(star, [key for key in dict.fromkeys((*by, *applied)) if key in own])
+    for key, member in applied.items():
+        df = slice_by(df, star.dimension(key), F.col(star.dimension(key).value_col) == member)
+    return df.drop(*(key for key in applied if key not in by))
+
+
+def measure_table(star: Star, by: tuple[str, ...] = ("year",), slices: dict[str, str] | None = None) -> DataFrame:
+    """Every measure in total, per year, per member of one dimension, or per member and year.
+
+    ``by`` names key columns: ``year`` and one of ``geography_id``, ``infection_id``,
+    ``pathogen_id`` and ``antibiotic_id``. ``slices`` keeps one member of a dimension, by
+    key column and name, for example ``{"infection_id": "BLOOD"}``. Both reach every fact
+    that has the key; a fact without it stays whole and repeats its coarser value.
+    Every window year and every member appears, with or without data.
+    """
+    slices = slices or {}
+    members = [key for key in by if key != "year"]
+    known = {*COVERAGE_KEYS, *RESISTANCE_KEYS}
+    if len(members) > 1 or not {*by, *slices} <= known or "year" in slices:
+        raise ValueError(f"no measures by {by!r} for {slices!r}")
+    if not members and not slices:
+        return yearly_measures(star) if by else grand_total(star)
+    parts = [
+        (_sliced(star, aggregate, own, by, slices), [key for key in by if key in own])
+        for aggregate, own in (
+            (coverage_aggregate, COVERAGE_KEYS),
+            (resistance_aggregate, RESISTANCE_KEYS),
+            (capacity_aggregate, CAPACITY_KEYS),
+        )
+    ]
+    implementation = implementation_aggregate(star.fact_current_indicators)
+    if members:
+        dim = star.dimension(members[0])
+        df = dim.df.where(F.col(dim.value_col) == slices[members[0]]) if members[0] in slices else dim.df
+        df = df.withColumn("year", F.explode(F.sequence(F.lit(star.start), F.lit(star.end)))) if "year" in by else df
+        df = attach_scalar(df, implementation)
+    else:
+        df = attach_scalar(star.dim_year, implementation) if by else implementation
+    for part, keys in parts:
+        # A table by year has one row for each year of the window.
+        part = F.broadcast(part) if keys == ["year"] else part
+        df = df.join(part, keys, "left") if keys else attach_scalar(df, part)
+    return finish_measures(df)

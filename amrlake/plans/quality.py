@@ -228,9 +228,9 @@ def unmatched_fact_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     }
     frames = []
     for fact, keys in checks.items():
-        counts = star.fact(fact, tuple(keys)).agg(
-            F.count(F.lit(1)).alias("rows"),
-            *[F.count(F.when(F.col(k).isNull(), 1)).alias(k) for k in keys],
+        counts = star.aggregate(fact, keys, F.count(F.lit(1)).alias("rows")).agg(
+            F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
+            *[F.coalesce(F.sum(F.when(F.col(k).isNull(), F.col("rows"))), F.lit(0)).alias(k) for k in keys],
         )
         long = counts.unpivot("rows", keys, "key_column", "null_key_rows")
         frames.append(

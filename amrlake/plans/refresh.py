@@ -89,8 +89,7 @@ def write_gold(spark: SparkSession, silver_root: str, root: str, start: int = WI
         ],
     )
     for name, (attribute, key, value) in DIMENSION_ATTRIBUTES.items():
-        written = spark.read.parquet(f"{root}/{name}").select(key, value)
-        star.__dict__[attribute] = Dimension(written, dict(dims)[name], key, value)
+        star.__dict__[attribute] = Dimension.of(spark.read.parquet(f"{root}/{name}"), key, value)
     facts = write_all(
         spark,
         [

@@ -106,16 +106,21 @@ def measure_table_country_year(spark: SparkSession, source_dir: str) -> DataFram
 
 def measures_for_specimen(spark: SparkSession, source_dir: str, specimen: str = "BLOOD") -> DataFrame:
     """Yearly measures with specimen-carrying facts sliced to one specimen code."""
-    return M.specimen_measures(_star(spark, source_dir), specimen)
+    return M.measure_table(_star(spark, source_dir), ("year",), {"infection_id": specimen}).select(
+        "year",
+        "ast_completeness",
+        "testing_density",
+        "resistance_mean",
+        "active_reporting",
+        "reliability_score",
+        "strict_trend",
+    )
 
 
 def testing_density_by_country_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean BCIs per million per country and window year, empty country-years included."""
     star = _star(spark, source_dir)
-    coverage = M.coverage_aggregate(
-        star.fact("fact_country_coverage", ("geography_id",)).where(F.col("geography_id").isNotNull()),
-        ["geography_id", "year"],
-    )
+    coverage = M.coverage_aggregate(star, ["geography_id", "year"])
     roster = M.country_year_roster(star)
     return roster.join(coverage, ["geography_id", "year"], "left").select(
         "geography_id", "country", "year", "testing_density"
@@ -124,7 +129,7 @@ def testing_density_by_country_year(spark: SparkSession, source_dir: str) -> Dat
 
 def surveillance_gap_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Countries whose testing density and AST completeness are both too low."""
-    return M.country_measures(_star(spark, source_dir)).select(
+    return M.measure_table(_star(spark, source_dir), ("geography_id",)).select(
         "geography_id", "country", "testing_density", "ast_completeness", "flagged", "colour"
     )
 
@@ -132,7 +137,7 @@ def surveillance_gap_by_country(spark: SparkSession, source_dir: str) -> DataFra
 def ast_check_by_specimen_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Diagnostic AST completeness for each specimen code and window year."""
     star = _star(spark, source_dir)
-    agg = M.ast_by_member_year(star, "infection_id")
+    agg = M.coverage_aggregate(star, ["infection_id", "year"])
     roster = star.dim_infection.withColumn("year", _years(star))
     return roster.join(agg, ["infection_id", "year"], "left").select(
         "infection_id", "specimen", "year", F.col("ast_completeness").alias("ast_check")
@@ -142,7 +147,9 @@ def ast_check_by_specimen_year(spark: SparkSession, source_dir: str) -> DataFram
 def coverage_by_specimen_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """AST completeness, testing density and reporting countries per specimen and year."""
     star = _star(spark, source_dir)
-    agg = M.ast_by_member_year(star, "infection_id")
+    agg = M.coverage_aggregate(
+        star, ["infection_id", "year"], F.countDistinct("geography_id").alias("countries")
+    )
     roster = star.dim_infection.withColumn("year", _years(star))
     return roster.join(agg, ["infection_id", "year"], "left").select(
         "infection_id",
@@ -174,7 +181,7 @@ def report_dual_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def report_gap_map(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gap map page: per country density, completeness, reliability and the gap flag."""
-    return M.country_measures(_star(spark, source_dir)).select(
+    return M.measure_table(_star(spark, source_dir), ("geography_id",)).select(
         "geography_id",
         "country",
         "testing_density",
@@ -212,7 +219,7 @@ def report_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
 def report_blind_spots(spark: SparkSession, source_dir: str) -> DataFrame:
     """Roster country-years whose AST completeness is missing or below 0.8."""
     star = _star(spark, source_dir)
-    agg = M.ast_by_member_year(star, "geography_id").select("geography_id", "year", "ast_completeness")
+    agg = M.coverage_aggregate(star, ["geography_id", "year"]).drop("testing_density")
     roster = M.country_year_roster(star)
     joined = roster.join(agg, ["geography_id", "year"], "left")
     low = F.col("ast_completeness").isNull() | (F.col("ast_completeness") < BLIND_SPOT_COMPLETENESS)
@@ -251,37 +258,29 @@ def report_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
 def pathogen_antibiotic_resistance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Long form of the heatmap: mean median resistance per pathogen and antibiotic."""
     star = _star(spark, source_dir)
-    agg = star.fact("fact_global_amr", ("pathogen_id", "antibiotic_id")).groupBy("pathogen_id", "antibiotic_id").agg(
-        F.avg("rate_median").alias("resistance_mean"), F.count(F.lit(1)).alias("rows")
-    )
+    agg = M.resistance_aggregate(star, ["pathogen_id", "antibiotic_id"], F.count(F.lit(1)).alias("rows"))
     named = attach_value(attach_value(agg, star.pathogen), star.antibiotic)
     return named.select(
         "pathogen_id", "pathogen", "antibiotic_id", "antibiotic", "resistance_mean", "rows"
     )
 
 
-def _member_trend(star: Star, dim, key: str, value: str) -> DataFrame:
-    agg = (
-        star.fact("fact_global_amr", (key,)).where(F.col(key).isNotNull())
-        .groupBy(key, "year")
-        .agg(F.avg("rate_median").alias("resistance_mean"))
-    )
+def _member_trend(star: Star, key: str) -> DataFrame:
+    agg = M.resistance_aggregate(star, [key, "year"])
+    dim = star.dimension(key)
     roster = dim.df.withColumn("year", _years(star))
-    joined = roster.join(agg, [key, "year"], "left")
-    trend = M.with_year_reliability(joined, star)
-    return trend.select(key, value, "year", "resistance_mean", "reliability_score", "strict_trend")
+    trend = M.with_year_reliability(roster.join(agg, [key, "year"], "left"), star)
+    return trend.select(key, dim.value_col, "year", "resistance_mean", "reliability_score", "strict_trend")
 
 
 def antibiotic_strict_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Resistance trend per antibiotic and year, masked in unreliable years."""
-    star = _star(spark, source_dir)
-    return _member_trend(star, star.antibiotic, "antibiotic_id", "antibiotic")
+    return _member_trend(_star(spark, source_dir), "antibiotic_id")
 
 
 def pathogen_strict_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Resistance trend per pathogen and year, masked in unreliable years."""
-    star = _star(spark, source_dir)
-    return _member_trend(star, star.pathogen, "pathogen_id", "pathogen")
+    return _member_trend(_star(spark, source_dir), "pathogen_id")
 
 
 def pathogen_specimen_volume(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -308,12 +307,8 @@ def pathogen_specimen_volume(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_antibiotics_by_resistance(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 10 antibiotics with the highest mean median resistance over the window."""
     star = _star(spark, source_dir)
-    agg = (
-        star.fact("fact_global_amr", ("antibiotic_id",)).groupBy("antibiotic_id")
-        .agg(F.avg("rate_median").alias("resistance_mean"), F.count(F.lit(1)).alias("rows"))
-        .where(F.col("resistance_mean").isNotNull())
-    )
-    named = attach_value(agg, star.antibiotic)
+    agg = M.resistance_aggregate(star, ["antibiotic_id"], F.count(F.lit(1)).alias("rows"))
+    named = attach_value(agg.where(F.col("resistance_mean").isNotNull()), star.antibiotic)
     ranked = _ranked(named, [F.col("resistance_mean").desc(), F.col("antibiotic").asc()])
     return ranked.select("rank", "antibiotic_id", "antibiotic", "resistance_mean", "rows")
 
@@ -321,15 +316,13 @@ def top_antibiotics_by_resistance(spark: SparkSession, source_dir: str) -> DataF
 def resistance_quartiles_by_pathogen(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate quartiles of median resistance across antibiotic rows, per pathogen and year."""
     star = _star(spark, source_dir)
-    agg = (
-        star.fact("fact_global_amr", ("pathogen_id",)).where(F.col("rate_median").isNotNull())
-        .groupBy("pathogen_id", "year")
-        .agg(
-            F.count("rate_median").alias("n"),
-            F.percentile_approx("rate_median", [0.25, 0.5, 0.75], QUANTILE_ACCURACY).alias("q"),
-        )
+    agg = star.aggregate(
+        "fact_global_amr",
+        ["pathogen_id", "year"],
+        F.count("rate_median").alias("n"),
+        F.percentile_approx("rate_median", [0.25, 0.5, 0.75], QUANTILE_ACCURACY).alias("q"),
     )
-    named = attach_value(agg, star.pathogen)
+    named = attach_value(agg.where("n > 0"), star.pathogen)
     return named.select(
         "pathogen_id",
         "pathogen",
@@ -360,7 +353,7 @@ def unmatched_pathogens(spark: SparkSession, source_dir: str) -> DataFrame:
 def ast_completeness_yoy_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each country's AST completeness against the previous calendar year."""
     star = _star(spark, source_dir)
-    agg = M.ast_by_member_year(star, "geography_id").select("geography_id", "year", "ast_completeness")
+    agg = M.coverage_aggregate(star, ["geography_id", "year"]).drop("testing_density")
     prior = agg.select(
         "geography_id",
         (F.col("year") + 1).alias("year"),
@@ -383,6 +376,9 @@ def ast_completeness_yoy_by_country(spark: SparkSession, source_dir: str) -> Dat
 def missing_country_years(spark: SparkSession, source_dir: str) -> DataFrame:
     """Country, year and expected-specimen combinations with no coverage row at all."""
     star = _star(spark, source_dir)
+    present = star.aggregate(
+        "fact_country_coverage", ["geography_id", "infection_id", "year"], F.count(F.lit(1)).alias("rows")
+    )
     specimens = star.spark.createDataFrame([(code,) for code in EXPECTED_SPECIMENS], "specimen string")
     # Four rows; a code missing from the dimension keeps a NULL key.
     specimen_keys = specimens.join(sized(star.infection), "specimen", "left")
@@ -391,12 +387,6 @@ def missing_country_years(spark: SparkSession, source_dir: str) -> DataFrame:
         .withColumn("specimen", F.explode(F.array(*[F.lit(code) for code in EXPECTED_SPECIMENS])))
         .join(F.broadcast(specimen_keys), "specimen", "left")
     )
-    present = (
-        star.fact("fact_country_coverage", ("geography_id", "infection_id"))
-        .where(F.col("geography_id").isNotNull() & F.col("infection_id").isNotNull())
-        .select("geography_id", "year", "infection_id")
-        .distinct()
-    )
     missing = roster.join(present, ["geography_id", "year", "infection_id"], "left_anti")
     return missing.select("geography_id", "country", "year", "specimen")
 
@@ -404,17 +394,14 @@ def missing_country_years(spark: SparkSession, source_dir: str) -> DataFrame:
 def country_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per country reporting summary over the window."""
     star = _star(spark, source_dir)
-    agg = (
-        star.fact("fact_country_coverage", ("geography_id", "infection_id"))
-        .where(F.col("geography_id").isNotNull())
-        .groupBy("geography_id")
-        .agg(
-            F.countDistinct("year").alias("years_reported"),
-            F.countDistinct("infection_id").alias("specimens_reported"),
-            F.sum("isolates").alias("isolates"),
-            F.sum("isolates_with_ast").alias("isolates_with_ast"),
-            F.avg("bcis_per_million").alias("testing_density"),
-        )
+    agg = star.aggregate(
+        "fact_country_coverage",
+        ["geography_id"],
+        F.countDistinct("year").alias("years_reported"),
+        F.countDistinct("infection_id").alias("specimens_reported"),
+        F.sum("isolates").alias("isolates"),
+        F.sum("isolates_with_ast").alias("isolates_with_ast"),
+        F.avg("bcis_per_million").alias("testing_density"),
     )
     joined = star.dim_geography.join(agg, "geography_id", "left")
     return joined.select(
@@ -452,13 +439,12 @@ def density_quantiles_by_year(spark: SparkSession, source_dir: str) -> DataFrame
 def approx_reporting_countries_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate number of distinct reporting countries per year and specimen."""
     star = _star(spark, source_dir)
-    agg = (
-        star.fact("fact_country_coverage", ("geography_id", "infection_id"))
-        .where(F.col("geography_id").isNotNull())
-        .groupBy("year", "infection_id")
-        .agg(F.approx_count_distinct("geography_id", DISTINCT_RSD).alias("countries"))
+    agg = star.aggregate(
+        "fact_country_coverage",
+        ["year", "infection_id"],
+        F.approx_count_distinct("geography_id", DISTINCT_RSD).alias("countries"),
     )
-    named = attach_value(agg, star.infection)
+    named = attach_value(agg.where("countries > 0"), star.infection)
     return named.select("year", "specimen", F.col("countries").cast("long").alias("countries"))
 
 
@@ -497,21 +483,7 @@ def resistance_trend_by_specimen(spark: SparkSession, source_dir: str) -> DataFr
     """Per specimen code and window year: resistance mean, a reliability score built from
     that specimen's own coverage, and the trend masked where that score is below 40."""
     star = _star(spark, source_dir)
-    coverage = M.coverage_aggregate(
-        star.fact("fact_country_coverage", ("infection_id",)).where(F.col("infection_id").isNotNull()),
-        ["infection_id", "year"],
-    )
-    resistance = M.resistance_aggregate(
-        star.fact("fact_global_amr", ("infection_id",)).where(F.col("infection_id").isNotNull()),
-        ["infection_id", "year"],
-    )
-    roster = star.dim_infection.withColumn("year", _years(star))
-    joined = roster.join(coverage, ["infection_id", "year"], "left").join(
-        resistance, ["infection_id", "year"], "left"
-    )
-    implementation = M.implementation_aggregate(star.fact_current_indicators)
-    scored = M.finish_measures(M.attach_scalar(joined, implementation))
-    return scored.select(
+    return M.measure_table(star, ("infection_id", "year")).select(
         "infection_id",
         "specimen",
         "year",
@@ -527,12 +499,8 @@ def country_reporting_streaks(spark: SparkSession, source_dir: str) -> DataFrame
     """Per country: window years with coverage, the longest run of consecutive such years,
     and the last year reported (lapsed reporters have a last year before the window end)."""
     star = _star(spark, source_dir)
-    years = (
-        star.fact("fact_country_coverage", ("geography_id",))
-        .where(F.col("geography_id").isNotNull())
-        .select("geography_id", "year")
-        .distinct()
-    )
+    rows = star.aggregate("fact_country_coverage", ["geography_id", "year"], F.count(F.lit(1)).alias("rows"))
+    years = rows.where(F.col("geography_id").isNotNull()).select("geography_id", "year")
     # Consecutive years share year - rank (gaps and islands); at most one row per window year.
     rank = F.row_number().over(Window.partitionBy("geography_id").orderBy("year"))
     islands = years.withColumn("island", F.col("year") - rank)

@@ -12,16 +12,15 @@ it: dimensions and facts are always rebuilt together.
 
 from __future__ import annotations
 
-from collections import Counter
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amrlake.operators.keys import Dimension, dense_keys
 from amrlake.operators.lookup import lookup_key
 from amrlake.plans.silver import SilverTables
-from amrlake.sources.storage import checkpoint_dir, new_run_root, overwrite_table
+from amrlake.sources.storage import new_run_root, overwrite_table
 
 # Default reporting window, both ends included.
 WINDOW_START = 2019
@@ -73,44 +72,43 @@ class Star:
     def dim_year(self) -> DataFrame:
         return year_range(self.spark, self.start, self.end)
 
-    def shared(self, name: str) -> DataFrame:
-        """A Silver table that several consumers read, cleaned only once.
-
-        Its cleaned rows are written to the checkpoint directory once; the
-        dimensions and the fact built afterwards read those files instead of
-        parsing the landed lines again. A table read only once is not written.
-        """
-        done = self.__dict__.setdefault("_shared", set())
-        if name not in done and self.silver_is_computed:
-            checkpoint_dir(self.spark)
-            setattr(self.silver, name, getattr(self.silver, name).checkpoint(eager=True))
-        done.add(name)
-        return getattr(self.silver, name)
-
-    # Silver table each dimension is built from.
+    # Silver table, column and key of each dimension.
     DIMENSION_SOURCES = {
-        "geography": "coverage_maps",
-        "infection": "coverage_maps",
-        "pathogen": "pathogen_antibiotic_coverage",
-        "antibiotic": "pathogen_antibiotic_coverage",
+        "geography": ("coverage_maps", "country", "geography_id"),
+        "infection": ("coverage_maps", "specimen", "infection_id"),
+        "pathogen": ("pathogen_antibiotic_coverage", "pathogen", "pathogen_id"),
+        "antibiotic": ("pathogen_antibiotic_coverage", "antibiotic", "antibiotic_id"),
     }
 
+    def _members(self, attribute: str, rows: DataFrame | None = None) -> Dimension:
+        """Build a dimension from its Silver table, or from ``rows`` that hold all of its names."""
+        source, column, key = self.DIMENSION_SOURCES[attribute]
+        names = (getattr(self.silver, source) if rows is None else rows).select(column)
+        return dense_keys(names.where(F.col(column) != "") if attribute == "antibiotic" else names, column, key)
+
+    def _unbuilt(self, source: str, attributes: list[str]) -> list[str]:
+        """Those of the dimensions that come from ``source`` and do not exist yet."""
+        return [a for a in attributes if a not in self.__dict__ and self.DIMENSION_SOURCES[a][0] == source]
+
     @cached_property
     def geography(self) -> Dimension:
-        return dense_keys(self.silver.coverage_maps, "country", "geography_id")
+        return self._members("geography")
 
     @cached_property
     def infection(self) -> Dimension:
-        return dense_keys(self.silver.coverage_maps, "specimen", "infection_id")
+        return self._members("infection")
 
     @cached_property
     def pathogen(self) -> Dimension:
-        return dense_keys(self.silver.pathogen_antibiotic_coverage, "pathogen", "pathogen_id")
+        return self._members("pathogen")
 
     @cached_property
     def antibiotic(self) -> Dimension:
-        rows = self.silver.pathogen_antibiotic_coverage.where(F.col("antibiotic") != "")
-        return dense_keys(rows, "antibiotic", "antibiotic_id")
+        return self._members("antibiotic")
+
+    def dimension(self, key: str) -> Dimension:
+        """The dimension that a key column points to."""
+        return next(getattr(self, name) for name, (_, _, k) in self.DIMENSION_SOURCES.items() if k == key)
 
     @property
     def dim_geography(self) -> DataFrame:
@@ -133,11 +131,11 @@ class Star:
     def windowed(self, df: DataFrame) -> DataFrame:
         return in_window(df, self.start, self.end)
 
-    # Key lookups of each fact: (key column, dimension attribute, Silver column).
-    FACT_KEYS = {
-        "fact_country_coverage": (("geography_id", "geography", "country"), ("infection_id", "infection", "specimen")),
-        "fact_global_pathogen": (("infection_id", "infection", "specimen"), ("pathogen_id", "pathogen", "pathogen")),
-        "fact_global_amr": (("infection_id", "infection", "specimen"), ("pathogen_id", "pathogen", "pathogen")),
+    # Dimensions of each fact.
+    FACT_DIMENSIONS = {
+        "fact_country_coverage": ("geography", "infection"),
+        "fact_global_pathogen": ("infection", "pathogen"),
+        "fact_global_amr": ("infection", "pathogen", "antibiotic"),
     }
     FACT_SOURCES = {
         "fact_country_coverage": "coverage_maps",
@@ -145,38 +143,62 @@ class Star:
         "fact_global_amr": "pathogen_antibiotic_coverage",
     }
 
+    def _belongs(self, name: str, antibiotic: str = "antibiotic") -> Column:
+        """Whether a Silver row is a row of the fact; the resistance fact requires an antibiotic."""
+        inside = F.col("year").between(self.start, self.end)
+        return inside & (F.col(antibiotic) != "") if name == "fact_global_amr" else inside
+
     def fact(self, name: str, keys: tuple[str, ...] | None = None) -> DataFrame:
         """Rows of a keyed fact with only the requested key columns looked up.
 
-        Aggregates that do not group by a key need no lookup: the rows are the
-        same either way, because a left lookup never drops or repeats a row.
-        The resistance fact keeps only rows whose antibiotic is a member,
-        which are exactly the rows with a non-empty antibiotic.
+        If a dimension comes from the fact's own Silver table and is not built yet, the
+        columns that both need are written once, and the landed lines are parsed once.
         """
-        wanted = [k for k, _, _ in self.FACT_KEYS[name]] if keys is None else list(keys)
-        with_antibiotic = name == "fact_global_amr" and (keys is None or "antibiotic_id" in wanted)
-        attributes = [a for k, a, _ in self.FACT_KEYS[name] if k in wanted]
-        attributes += ["antibiotic"] if with_antibiotic else []
-        uses = Counter(
-            [self.DIMENSION_SOURCES[a] for a in attributes if a not in self.__dict__]
-            + [self.FACT_SOURCES[name]]
+        source = self.FACT_SOURCES[name]
+        rows = getattr(self.silver, source)
+        names = {a: self.DIMENSION_SOURCES[a][1] for a in self.FACT_DIMENSIONS[name]}
+        wanted = [a for a in names if keys is None or self.DIMENSION_SOURCES[a][2] in keys]
+        unbuilt = self._unbuilt(source, wanted)
+        if unbuilt and self.silver_is_computed:
+            used = {*names.values(), *TABLE_COLUMNS[name]}
+            rows = _written(self.spark, rows.select(*[c for c in rows.columns if c in used]), source)
+        for attribute in unbuilt:
+            self.__dict__[attribute] = self._members(attribute, rows)
+        rows = rows.where(self._belongs(name))
+        for attribute in wanted:
+            rows = lookup_key(rows, getattr(self, attribute), names[attribute])
+        return rows.select(*[c for c in TABLE_COLUMNS[name] if c in rows.columns])
+
+    def aggregate(self, name: str, keys: list[str], *measures: Column) -> DataFrame:
+        """Aggregate a keyed fact by key columns and ``year``; keys are looked up for the result only.
+
+        Rows are grouped by member names, which stand in the key columns meanwhile, so
+        ``measures`` can count distinct keys. A dimension that comes from the same Silver
+        table is built from the grouped rows, so that table is read once. Names without a
+        member come back with a NULL key, one row a name.
+        """
+        source = self.FACT_SOURCES[name]
+        sources = {self.DIMENSION_SOURCES[a][2]: a for a in self.FACT_DIMENSIONS[name]}
+        rows = getattr(self.silver, source).withColumnsRenamed(
+            {self.DIMENSION_SOURCES[a][1]: key for key, a in sources.items()}
         )
-        for source, readers in uses.items():
-            if readers > 1:
-                self.shared(source)
-        # Build the dimensions first, so the fact reads the Silver rows they share.
-        dims = {key: getattr(self, attribute) for key, attribute, _ in self.FACT_KEYS[name] if key in wanted}
-        antibiotic = self.antibiotic if with_antibiotic else None
-        rows = self.windowed(getattr(self.silver, self.FACT_SOURCES[name]))
-        if with_antibiotic:
-            rows = lookup_key(rows, antibiotic, "antibiotic", how="inner")
-        elif name == "fact_global_amr":
-            rows = rows.where(F.col("antibiotic").isNotNull() & (F.col("antibiotic") != ""))
-        for key, _, column in self.FACT_KEYS[name]:
-            if key in wanted:
-                rows = lookup_key(rows, dims[key], column)
-        columns = [c for c in TABLE_COLUMNS[name] if c in rows.columns]
-        return rows.select(*columns)
+        belongs = self._belongs(name, "antibiotic_id")
+        wanted = {key: sources[key] for key in keys if key in sources}
+        unbuilt = self._unbuilt(source, list(wanted.values()))
+        if unbuilt:
+            # Names that occur only outside the fact are members too.
+            marked = rows.groupBy(*keys, F.coalesce(belongs, F.lit(False)).alias("_belongs")).agg(*measures)
+            marked = _written(self.spark, marked, f"{name}_by_member")
+            for attribute in unbuilt:
+                _, column, key = self.DIMENSION_SOURCES[attribute]
+                self.__dict__[attribute] = self._members(attribute, marked.select(F.col(key).alias(column)))
+            grouped = marked.where("_belongs").drop("_belongs")
+        else:
+            grouped = rows.where(belongs).groupBy(*keys).agg(*measures)
+        for key, attribute in wanted.items():
+            named = grouped.withColumnRenamed(key, "_member")
+            grouped = lookup_key(named, getattr(self, attribute), "_member").drop("_member")
+        return grouped
 
     @cached_property
     def fact_country_coverage(self) -> DataFrame:
@@ -222,9 +244,11 @@ class WrittenStar(Star):
     def fact(self, name: str, keys: tuple[str, ...] | None = None) -> DataFrame:
         return self.table(name)
 
+    def aggregate(self, name: str, keys: list[str], *measures: Column) -> DataFrame:
+        return self.table(name).groupBy(*keys).agg(*measures)
+
     def _dimension(self, name: str, key: str, value: str) -> Dimension:
-        df = self._read(name).select(key, value)
-        return Dimension(df, df.count(), key, value)
+        return Dimension.of(self._read(name), key, value)
 
     @cached_property
     def dim_year(self) -> DataFrame:

@@ -144,8 +144,37 @@ def test_summed_implementation_can_disable_the_mask(spark):
 
 def test_specimen_slice_leaves_other_facts_whole(spark):
     star = make_star(spark)
-    blood = {r["year"]: r for r in M.specimen_measures(star, "BLOOD").collect()}
+    blood = {r["year"]: r for r in M.measure_table(star, ("year",), {"infection_id": "BLOOD"}).collect()}
     assert rounded(blood[2019]["ast_completeness"]) == 0.4
-    unknown = {r["year"]: r for r in M.specimen_measures(star, "SWAB").collect()}
+    unknown = {r["year"]: r for r in M.measure_table(star, ("year",), {"infection_id": "SWAB"}).collect()}
     assert all(r["ast_completeness"] is None and r["resistance_mean"] is None for r in unknown.values())
     assert rounded(unknown[2019]["active_reporting"]) == 0.75
+
+
+def test_country_slice_reaches_coverage_only(spark):
+    star = make_star(spark)
+    rows = {r["year"]: r for r in M.measure_table(star, ("year",), {"geography_id": "Aland"}).collect()}
+    assert rounded(rows[2019]["ast_completeness"]) == 0.5
+    assert rounded(rows[2019]["testing_density"]) == 100.0
+    assert rounded(rows[2019]["resistance_mean"]) == 15.0
+    assert rounded(rows[2022]["resistance_mean"]) == 40.0
+    (total,) = M.measure_table(star, (), {"geography_id": "Borvia"}).collect()
+    assert rounded(total["ast_completeness"]) == 0.1
+    assert rounded(total["resistance_mean"]) == 28.3333
+
+
+def test_pathogen_and_antibiotic_grains(spark):
+    star = make_star(spark)
+    (row,) = M.measure_table(star, ("pathogen_id",)).collect()
+    assert (row["pathogen"], rounded(row["resistance_mean"])) == ("E. coli", 28.3333)
+    assert rounded(row["ast_completeness"]) == 0.565
+    rows = {r["antibiotic"]: r for r in M.measure_table(star, ("antibiotic_id",)).collect()}
+    assert len(rows) == len(MEDIANS)
+    assert (rows["Drug 0"]["resistance_mean"], rows["Drug 3"]["resistance_mean"]) == (10.0, None)
+    rows = M.measure_table(star, ("pathogen_id", "year"), {"antibiotic_id": "Drug 1"}).collect()
+    assert {r["year"]: r["resistance_mean"] for r in rows} == {2019: 20.0, 2020: None, 2021: None, 2022: None, 2023: None}
+
+
+def test_unknown_grain_is_refused(spark):
+    with pytest.raises(ValueError, match="no measures by"):
+        M.measure_table(make_star(spark), ("country",))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from amrlake.operators.fill import forward_fill
 from amrlake.operators.keys import dense_keys
-from amrlake.operators.lookup import BROADCAST_MEMBERS, lookup_key
+from amrlake.operators.lookup import BROADCAST_BYTES, lookup_key
 
 
 def test_dense_keys_match_sorted_ranks_on_both_paths(spark):
@@ -61,4 +61,4 @@ def test_lookup_keeps_unmatched_rows_and_counts(spark):
         ("x", 1),
         ("x", 1),
     ]
-    assert dim.members <= BROADCAST_MEMBERS
+    assert dim.size <= BROADCAST_BYTES
