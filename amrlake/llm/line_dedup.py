@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amrlake.llm.tables import stored
+from amrlake.llm.tables import broadcast_if_small, stored
 
 # ASCII white space, stripped at both ends of a line.
 BLANKS = b" \t\n\x0b\x0c\r"
@@ -72,8 +72,10 @@ def drop_repeated_lines(
         .agg(F.count("*").alias("documents"), F.min("id").alias("keeper"), F.max("id").alias("last"))
         .where((F.col("documents") >= min_documents) & (F.col("keeper") < F.col("last")))
     )
+    # A small table needs no shuffle; beside a larger stored one, Spark can split the hashes of a very common line.
+    repeated = broadcast_if_small(stored(repeated.select("line", "keeper"), "repeated"))
     leaving = (
-        hashes.join(repeated.select("line", "keeper"), "line")
+        hashes.join(repeated, "line")
         .where("id <> keeper")
         .groupBy(F.col("id").alias("_leaving_id"))
         .agg(F.collect_set("line").alias("_leaving"))
