@@ -224,14 +224,12 @@ def default_ranks() -> str:
 
 
 def pack_documents(docs: DataFrame, ranks_file: str | None = None) -> DataFrame:
-    """Pack (doc_id, text) rows; returns each piece's place and a checksum instead of its ids."""
-    pieces = token_pieces(docs, ranks_file or default_ranks())
-    digests = pieces.select(
-        F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
-    )
-    return pack(stored(digests, "pieces"))
+    """Pack (doc_id, text) rows; returns each piece with its token ids and its place, as ``pack`` does."""
+    pieces = token_pieces(docs, ranks_file or default_ranks()).withColumnRenamed("id", "doc_id")
+    return pack(stored(pieces, "pieces"))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Pack all documents into sequences of at most 1024 tokens."""
-    return pack_documents(spark.read.parquet(f"{folder}/documents.parquet"))
+    """Pack all documents into sequences of at most 1024 tokens; shows a checksum of each piece's ids."""
+    packed = pack_documents(spark.read.parquet(f"{folder}/documents.parquet"))
+    return packed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")

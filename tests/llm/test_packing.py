@@ -11,7 +11,7 @@ from collections import defaultdict
 import pytest
 from tokenizers import Tokenizer
 
-from amrlake.llm.packing import Encoder, default_ranks, pack, packed_documents, plan_sequences, token_pieces
+from amrlake.llm.packing import Encoder, default_ranks, pack, pack_documents, packed_documents, plan_sequences, token_pieces
 from amrlake.llm.tables import stored
 
 
@@ -83,6 +83,17 @@ def test_documents(spark, mid_dir, tokenizer):
         assert at == len(ids)
 
 
+def test_packed_sequences_hold_the_tokens(spark, tokenizer):
+    texts = {1: "The first text.", 2: "word " * 3000, 3: None}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    whole = defaultdict(list)
+    for r in sorted(pack_documents(docs).collect(), key=lambda r: r["start"]):
+        ids = array("I", bytes(r["ids"])).tolist()
+        assert len(ids) == r["length"]
+        whole[r["doc_id"]] += ids
+    assert whole == {d: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for d, t in texts.items()}
+
+
 def test_odd_rows_keep_their_ids(spark, tokenizer):
     texts = [(1, None), (2, ""), (3, "same"), (3, "same"), (None, "no id"), (4, "word " * 30_000), (5, "z" * 100_000)]
     docs = spark.createDataFrame([(d, t, "x", 5) for d, t in texts], "doc_id bigint, text string, tier string, length int")
