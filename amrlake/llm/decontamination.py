@@ -5,9 +5,13 @@
 2. For each window of consecutive benchmark words, take its two rarest words and
    intersect their postings, adjusted by their offsets in the benchmark item. Few
    places have both, even where each word alone is frequent.
-3. Intersect the postings of all words of the item at those places only. Where a
-   whole window stands in place it is an exact match; where most of it does, a
-   near one (a passage with some words changed).
+3. For passages with some words changed, also take the places of any three
+   consecutive words of an item: a window of ten has three such groups side by side,
+   so two changes leave one whole, whichever words they hit.
+4. Intersect the postings of all words of the item at those places only, and one
+   position before and after. Where a whole window stands in place it is an exact
+   match; where most of it does, a near one. Behind an inserted or a missing word the
+   rest of a window may stand one position off.
 
 Everything is a join or a grouping in the JVM. Benchmark tables are broadcast
 while they are small; the corpus side never is.
@@ -25,6 +29,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 WORDS = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WINDOW_WORDS = 10
 NEAR_WORDS = 8
+# An item of so many words may have one changed that leaves no three in a row.
+PAIRED_WORDS = 5
 
 
 def _words(text: str) -> Column:
@@ -36,6 +42,11 @@ def _lowered(word: str) -> Column:
     return F.when(F.lower(word) == F.col(word), F.col(word)).otherwise(F.translate(word, UPPER, LOWER))
 
 
+def _group(first: Column, second: Column, third: Column) -> Column:
+    """Hash of three consecutive words; equal hashes only mark places to look at."""
+    return F.hash(F.lower(first), F.lower(second), F.lower(third))
+
+
 def item_words(items: DataFrame, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
     """Return (item, item_id, item_pos, term, n_words, window) for each word of each benchmark item.
 
@@ -57,17 +68,19 @@ def item_words(items: DataFrame, id_col: str = "item_id", text_col: str = "text"
 
 
 def build_index(docs: DataFrame, terms: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Return stored postings (row, doc_id, pos, term, n_words) of the given terms in ``docs``.
+    """Return stored postings (row, doc_id, pos, term, n_words, group) of the given terms in ``docs``.
 
     ``row`` numbers the rows of ``docs``. Each row's last word is always posted, with
     ``n_words`` set there only, so the index also knows every document and its length;
-    a text without words has one posting without a position.
+    a text without words has one posting without a position. ``group`` is a hash of the
+    word and the two behind it.
     """
     texts = docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), _words(text_col).alias("words")
     )
     words = texts.select("row", "doc_id", "words", F.posexplode_outer("words").alias("pos", "word"))
-    words = words.withColumn("word", _lowered("word"))
+    following = [F.get("words", F.col("pos") + i) for i in (1, 2)]
+    words = words.withColumn("group", _group(F.col("word"), *following)).withColumn("word", _lowered("word"))
     length = F.coalesce(F.size(F.coalesce("words", F.array().cast("array<string>"))), F.lit(0))
     posted = words.join(broadcast_if_small(terms), words["word"] == terms["term"], "left").select(
         "row",
@@ -75,6 +88,7 @@ def build_index(docs: DataFrame, terms: DataFrame, id_col: str = "doc_id", text_
         "pos",
         "term",
         F.when(F.col("pos").isNull() | (F.col("pos") == length - 1), length).alias("n_words"),
+        F.when(F.col("term").isNotNull(), F.col("group")).alias("group"),
     )
     return stored(posted.where("term IS NOT NULL OR n_words IS NOT NULL"), "postings")
 
@@ -82,8 +96,10 @@ def build_index(docs: DataFrame, terms: DataFrame, id_col: str = "doc_id", text_
 def rare_pairs(words: DataFrame, frequencies: DataFrame) -> DataFrame:
     """Return (pair, item, item_pos, term, needed): the rarest two words of every window.
 
-    Windows with a word that the corpus lacks are left out. ``needed`` is the number of
-    words in the pair (one for an item of one word).
+    Windows with a word that the corpus lacks are left out, as they have no exact match.
+    Items of five words also give their first two words and the two behind these, of
+    which one changed word leaves a pair whole. ``needed`` is the number of words in the
+    pair (one for an item of one word).
     """
     counted = words.join(frequencies, "term", "left").withColumn("frequency", F.coalesce("frequency", F.lit(0)))
     window = Window.partitionBy("item").orderBy("item_pos").rowsBetween(0, WINDOW_WORDS - 1)
@@ -92,42 +108,81 @@ def rare_pairs(words: DataFrame, frequencies: DataFrame) -> DataFrame:
         counted.select("item", "item_pos", "n_words", "window", rarest.alias("rarest"))
         .where("item_pos <= n_words - window AND rarest[0].frequency > 0")
         .select("item", F.transform("rarest", lambda word: F.struct(word["item_pos"], word["term"])).alias("rarest"))
-        .distinct()
     )
+    halves = (
+        words.where((F.col("n_words") == PAIRED_WORDS) & (F.col("item_pos") < 4))
+        .groupBy("item", F.floor(F.col("item_pos") / 2))
+        .agg(F.array_sort(F.collect_list(F.struct("item_pos", "term"))).alias("rarest"))
+    )
+    pairs = pairs.union(halves.select("item", "rarest")).distinct()
     numbered = pairs.select(F.monotonically_increasing_id().alias("pair"), "*")
     listed = numbered.select("pair", "item", F.size("rarest").alias("needed"), F.inline("rarest"))
     return stored(listed.toDF("pair", "item", "needed", "item_pos", "term"), "pairs")
 
 
+def word_groups(words: DataFrame) -> DataFrame:
+    """Return (item, item_pos, group): every three consecutive words of items that can have near matches."""
+    order = Window.partitionBy("item").orderBy("item_pos")
+    group = _group(F.col("term"), F.lead("term", 1).over(order), F.lead("term", 2).over(order))
+    groups = words.select("item", "item_pos", "n_words", group.alias("group"))
+    return stored(groups.where(f"n_words > {PAIRED_WORDS} AND item_pos <= n_words - 3").drop("n_words"), "groups")
+
+
 def find_passages(index: DataFrame, words: DataFrame, near_words: int = NEAR_WORDS) -> DataFrame:
     """Return (row, item, item_id, start, window, matched): where benchmark windows stand in documents.
 
     ``start`` is the position of the window's first word in document row ``row``, and
     ``matched`` how many of its ``window`` words stand in place: all of them for an
-    exact match, at least ``near_words`` of ten for a near one.
+    exact match, at least ``near_words`` of ten for a near one. In a near match one word
+    may be inserted, which counts like a changed one, or missing. Of near matches of
+    a window that start one position apart, the best is returned.
     """
-    frequencies = index.where("term IS NOT NULL").groupBy("term").agg(F.count("*").alias("frequency"))
+    postings = index.where("term IS NOT NULL").select("row", "pos", "term", "group")
+    frequencies = postings.groupBy("term").agg(F.count("*").alias("frequency"))
     pairs = broadcast_if_small(rare_pairs(words, frequencies))
-    postings = index.where("term IS NOT NULL").select("row", "pos", "term")
-    places = (
+    shift = (F.col("pos") - F.col("item_pos")).alias("shift")
+    paired = (
         postings.join(pairs, "term")
-        .groupBy("row", "pair", "item", (F.col("pos") - F.col("item_pos")).alias("shift"), "needed")
+        .groupBy("row", "pair", "item", shift, "needed")
         .agg(F.count("*").alias("present"))
         .where("present = needed")
         .select("row", "item", "shift")
-        .distinct()
-    )
-    places = stored(places, "places")
-    wanted = places.join(broadcast_if_small(words), "item").select(
-        "row", (F.col("item_pos") + F.col("shift")).alias("pos"), "term", "item", "item_id", "item_pos", "shift", "window", "n_words"
     )
+    grouped = postings.join(broadcast_if_small(word_groups(words)), "group").select("row", "item", shift)
+    around = F.explode(F.array(*(F.col("shift") + i for i in (-1, 0, 1)))).alias("shift")
+    places = stored(paired.union(grouped).distinct().select("row", "item", around).distinct(), "places")
+    wanted = places.join(broadcast_if_small(words), "item").withColumn("pos", F.col("item_pos") + F.col("shift"))
     rows = broadcast_if_small(stored(places.select("row").distinct(), "rows"))
-    standing = postings.join(rows, "row", "left_semi").join(wanted, ["row", "pos", "term"])
-    ahead = Window.partitionBy("row", "item", "shift").orderBy("item_pos").rangeBetween(0, WINDOW_WORDS - 1)
-    return (
-        standing.withColumn("matched", F.count("*").over(ahead))
-        .where((F.col("item_pos") <= F.col("n_words") - F.col("window")))
+    standing = postings.join(rows, "row", "left_semi").select("row", "pos", "term", F.lit(1).alias("here"))
+    looked_up = wanted.join(standing, ["row", "pos", "term"], "left").fillna(0, ["here"]).repartition("row", "item")
+
+    # Does the same word of the item stand one position later or earlier?
+    shifts = Window.partitionBy("row", "item", "item_pos").orderBy("shift")
+    for name, by in (("later", 1), ("earlier", -1)):
+        looked_up = looked_up.withColumn(name, F.coalesce(F.max("here").over(shifts.rangeBetween(by, by)), F.lit(0)))
+    order = Window.partitionBy("row", "item", "shift").orderBy("item_pos")
+    for name in ("here", "later", "earlier"):
+        looked_up = looked_up.withColumn(f"{name}_sum", F.sum(name).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    looked_up = looked_up.withColumn("skipped_sum", F.lead("earlier_sum").over(order))
+    ahead = order.rowsBetween(0, WINDOW_WORDS - 1)
+
+    def parted(rest: str, until: str) -> Column:
+        """Most words in place if those behind some word of the window count by ``rest``."""
+        best = F.max(F.col("here_sum") - F.col(until)).over(ahead.rowsBetween(0, WINDOW_WORDS - 2))
+        return best + F.last(rest).over(ahead) - F.col("here_sum") + F.col("here")
+
+    scored = (
+        looked_up.withColumn("in_place", F.sum("here").over(ahead))
+        .withColumn("inserted", parted("later_sum", "later_sum") - 1)
+        .withColumn("missing", parted("earlier_sum", "skipped_sum"))
+        .withColumn("matched", F.greatest("in_place", "inserted", "missing"))
+        .where(F.col("item_pos") <= F.col("n_words") - F.col("window"))
         .where(F.col("matched") * WINDOW_WORDS >= F.col("window") * near_words)
+    )
+    rank = F.struct("matched", "in_place", "shift")
+    return (
+        scored.withColumn("best", F.max(rank).over(shifts.rangeBetween(-1, 1)))
+        .where((F.col("in_place") == F.col("window")) | (F.col("best") == rank))
         .select("row", "item", "item_id", F.col("pos").alias("start"), "window", "matched")
     )
 
@@ -140,7 +195,7 @@ def contamination(
     A word is hit if it lies in an exact occurrence of a window of ten consecutive words
     of an item, or of a whole shorter item. ``item_ids`` are the items with such a window
     (sorted text, without NULL ids and repeats), ``n_near`` counts the windows that stand
-    there with some words changed. Case matters only beyond A-Z. NULL and empty texts
+    there with some words changed, inserted or missing. Case matters only beyond A-Z. NULL and empty texts
     have no words, and items without words match nothing. Repeated document rows are
     judged one by one; other columns are not read.
     """

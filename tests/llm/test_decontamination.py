@@ -75,6 +75,23 @@ def test_changed_passages_are_near_matches(spark):
     assert {r["n_hit"] for r in contamination(docs, items).collect()} == {0}
 
 
+def test_near_matches_do_not_depend_on_which_word_changed(spark):
+    words = "alpha beta gamma delta epsilon zeta eta theta iota kappa".split()
+    short = "red green blue white black".split()
+    items = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(short))], "item_id int, text string")
+    texts = [["so", *words[:at], "other", *words[at + 1 :], "end"] for at in range(10)]
+    texts += [["so", *words[:at], "new", *words[at:], "end"] for at in range(1, 10)]
+    texts += [["so", *words[:at], *words[at + 1 :], "end"] for at in range(10)]
+    texts += [["so", *words[:2], "x", *words[3:6], "y", *words[7:], "end"], ["so", *short[:2], "x", *short[3:]]]
+    common = [" ".join(w for w in [*words, *short] if w != rare) for rare in ("epsilon", "blue")]
+    for others in ([], [" ".join(reversed(text.split())) for text in common]):
+        docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate([*texts, *map(str.split, others)])], "doc_id int, text string")
+        found = {r["doc_id"]: (r["n_near"], r["n_hit"]) for r in contamination(docs, items).collect()}
+        assert found == {i: (int(i < len(texts)), 0) for i in found}
+    alone = spark.createDataFrame([(1, " ".join(texts[4]))], "doc_id int, text string")
+    assert [(r["n_near"], r["n_hit"]) for r in contamination(alone, items).collect()] == [(1, 0)]
+
+
 def test_runs_without_python_workers(spark, small_dir):
     plan = contaminated_documents(spark, small_dir)._jdf.queryExecution().toString()
     assert not any(word in plan for word in ("Python", "Pandas", "Arrow"))
