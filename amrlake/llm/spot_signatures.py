@@ -11,6 +11,7 @@ so pairs of different size are told apart without looking at their members.
 from __future__ import annotations
 
 import re
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,16 +29,18 @@ ANCHORS = frozenset(
     """.split()
 )
 CHAIN_WORDS = 3
-# With fewer anchors than one in so many words, every word opens a chain.
-WORDS_PER_ANCHOR = 20
+# A word with no anchor among so many words before and behind it opens a chain, too.
+QUIET_WORDS = 10
 WORD = re.compile(r"[^\W_]+")
 
 
 def signatures(text: str | None) -> np.ndarray:
     """Sorted 32-bit hashes of a text's distinct signatures; none for a text without words.
 
-    A chain at the end of the text may be shorter. Texts with hardly any common word
-    (lists, other languages) are signed by the chains behind every word.
+    A chain at the end of the text may be shorter. Passages without common words (lists,
+    other languages) are signed by the chains from every word. What opens a chain depends
+    on the words nearby only, so a passage that two texts share gives both the same
+    signatures, but for its edges.
     """
     words = WORD.findall(text.lower()) if text else []
     content: list[str] = []
@@ -47,8 +50,9 @@ def signatures(text: str | None) -> np.ndarray:
             spots.append((word, len(content)))
         else:
             content.append(word)
-    if len(spots) * WORDS_PER_ANCHOR < len(words):
-        content, spots = words, [("", i) for i in range(len(words))]
+    edges = [-QUIET_WORDS, *(at for _, at in spots), len(content) + QUIET_WORDS]
+    for before, behind in pairwise(edges):
+        spots += [("", i) for i in range(before + QUIET_WORDS, behind - QUIET_WORDS)]
     chains = {" ".join([anchor, *content[i : i + CHAIN_WORDS]]) for anchor, i in spots}
     return np.unique(np.fromiter(map(xxhash.xxh32_intdigest, chains), np.uint32, len(chains)))
 

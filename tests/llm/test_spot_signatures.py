@@ -16,6 +16,13 @@ def test_chains_follow_common_words():
     assert len(signatures(None)) == len(signatures("")) == len(signatures(" ?! ")) == 0
 
 
+def test_shared_passages_give_shared_signatures():
+    listed = [f"item{i}" for i in range(200)]
+    prose = " ".join(f"the word{i} of" for i in range(100))
+    whole, edited = signatures(" ".join(listed)), signatures(" ".join([*listed[:100], prose]))
+    assert len({*whole} & {*edited}) >= 85
+
+
 def test_similarity_is_the_share_of_common_signatures():
     rng = random.Random(8)
     words = ["the", "of", "and", *(f"w{i}" for i in range(30))]
