@@ -5,13 +5,17 @@
 2. For each window of consecutive benchmark words, take its two rarest words and
    intersect their postings, adjusted by their offsets in the benchmark item. Few
    places have both, even where each word alone is frequent.
-3. For passages with some words changed, also take the places of any three
-   consecutive words of an item: a window of ten has three such groups side by side,
-   so two changes leave one whole, whichever words they hit.
-4. Intersect the postings of all words of the item at those places only, and one
-   position before and after. Where a whole window stands in place it is an exact
-   match; where most of it does, a near one. Behind an inserted or a missing word the
-   rest of a window may stand one position off.
+3. For passages with some words changed, also take the places where two groups of
+   three consecutive words of one window stand, at most one position apart. A window of
+   ten has eight such groups and a changed word breaks three of them, so two changes
+   leave two whole, whichever words they hit.
+4. Intersect the postings of the words around those places only, and one position
+   before and after. Where a whole window stands in place it is an exact match; where
+   most of it does, a near one. Behind an inserted or a missing word the rest of a
+   window may stand one position off.
+
+Items are cut into segments of a few window starts each, so a long item costs no more
+at a place than a short one.
 
 Everything is a join or a grouping in the JVM. Benchmark tables are broadcast
 while they are small; the corpus side never is.
@@ -31,6 +35,8 @@ WINDOW_WORDS = 10
 NEAR_WORDS = 8
 # An item of so many words may have one changed that leaves no three in a row.
 PAIRED_WORDS = 5
+# Window starts of an item that are looked up together.
+SEGMENT_STARTS = 8
 
 
 def _words(text: str) -> Column:
@@ -94,7 +100,7 @@ def build_index(docs: DataFrame, terms: DataFrame, id_col: str = "doc_id", text_
 
 
 def rare_pairs(words: DataFrame, frequencies: DataFrame) -> DataFrame:
-    """Return (pair, item, item_pos, term, needed): the rarest two words of every window.
+    """Return (pair, item, segment, item_pos, term, needed): the rarest two words of every window.
 
     Windows with a word that the corpus lacks are left out, as they have no exact match.
     Items of five words also give their first two words and the two behind these, of
@@ -107,25 +113,72 @@ def rare_pairs(words: DataFrame, frequencies: DataFrame) -> DataFrame:
     pairs = (
         counted.select("item", "item_pos", "n_words", "window", rarest.alias("rarest"))
         .where("item_pos <= n_words - window AND rarest[0].frequency > 0")
-        .select("item", F.transform("rarest", lambda word: F.struct(word["item_pos"], word["term"])).alias("rarest"))
+        .select(
+            "item",
+            F.floor(F.col("item_pos") / SEGMENT_STARTS).alias("segment"),
+            F.transform("rarest", lambda word: F.struct(word["item_pos"], word["term"])).alias("rarest"),
+        )
     )
     halves = (
         words.where((F.col("n_words") == PAIRED_WORDS) & (F.col("item_pos") < 4))
         .groupBy("item", F.floor(F.col("item_pos") / 2))
         .agg(F.array_sort(F.collect_list(F.struct("item_pos", "term"))).alias("rarest"))
     )
-    pairs = pairs.union(halves.select("item", "rarest")).distinct()
+    pairs = pairs.union(halves.select("item", F.lit(0).cast("bigint"), "rarest")).distinct()
     numbered = pairs.select(F.monotonically_increasing_id().alias("pair"), "*")
-    listed = numbered.select("pair", "item", F.size("rarest").alias("needed"), F.inline("rarest"))
-    return stored(listed.toDF("pair", "item", "needed", "item_pos", "term"), "pairs")
+    listed = numbered.select("pair", "item", "segment", F.size("rarest").alias("needed"), F.inline("rarest"))
+    return stored(listed.toDF("pair", "item", "segment", "needed", "item_pos", "term"), "pairs")
+
+
+def in_segments(words: DataFrame, ahead: int) -> DataFrame:
+    """Repeat each row for the segments with a window that reaches ``ahead`` positions to it."""
+    first = F.greatest(F.col("item_pos") - ahead, F.lit(0))
+    last = F.least(F.col("item_pos"), F.col("n_words") - F.col("window"))
+    segments = F.sequence(*(F.floor(at / SEGMENT_STARTS) for at in (F.least(first, last), last)))
+    return words.withColumn("segment", F.explode(segments))
 
 
 def word_groups(words: DataFrame) -> DataFrame:
-    """Return (item, item_pos, group): every three consecutive words of items that can have near matches."""
+    """Return (item, segment, item_pos, group, needed): three consecutive words of items that can have near matches.
+
+    ``needed`` is the number of groups that a near match keeps at least.
+    """
     order = Window.partitionBy("item").orderBy("item_pos")
     group = _group(F.col("term"), F.lead("term", 1).over(order), F.lead("term", 2).over(order))
-    groups = words.select("item", "item_pos", "n_words", group.alias("group"))
-    return stored(groups.where(f"n_words > {PAIRED_WORDS} AND item_pos <= n_words - 3").drop("n_words"), "groups")
+    groups = words.withColumn("group", group).where(f"n_words > {PAIRED_WORDS} AND item_pos <= n_words - 3")
+    needed = F.when(F.col("window") == WINDOW_WORDS, 2).otherwise(1).alias("needed")
+    return stored(in_segments(groups, WINDOW_WORDS - 3).select("item", "segment", "item_pos", "group", needed), "groups")
+
+
+def candidate_places(postings: DataFrame, words: DataFrame) -> DataFrame:
+    """Return stored (row, item, segment, shift): where windows of a segment may stand.
+
+    ``shift`` is the position in the document minus that in the item.
+    """
+    frequencies = postings.groupBy("term").agg(F.count("*").alias("frequency"))
+    pairs = broadcast_if_small(rare_pairs(words, frequencies))
+    shift = F.col("pos") - F.col("item_pos")
+    place = ["row", "item", "segment"]
+    paired = (
+        postings.join(pairs, "term")
+        .groupBy(*place, "pair", shift.alias("shift"), "needed")
+        .agg(F.count("*").alias("present"))
+        .where("present = needed")
+        .select(*place, F.col("shift").alias("first"), F.col("shift").alias("last"))
+    )
+    # Groups whose shifts differ by one at most meet under the larger shift or the one above.
+    grouped = (
+        postings.join(broadcast_if_small(word_groups(words)), "group")
+        .select(*place, "item_pos", "needed", shift.alias("shift"), F.explode(F.array(shift, shift + 1)).alias("near"))
+        .groupBy(*place, "near", "needed")
+        .agg(
+            (F.max("item_pos") > F.min("item_pos")).alias("two"), F.min("shift").alias("first"), F.max("shift").alias("last")
+        )
+        .where("two OR needed = 1")
+        .select(*place, "first", "last")
+    )
+    around = F.explode(F.sequence(F.col("first") - 1, F.col("last") + 1)).alias("shift")
+    return stored(paired.union(grouped).distinct().select(*place, around).distinct(), "places")
 
 
 def find_passages(index: DataFrame, words: DataFrame, near_words: int = NEAR_WORDS) -> DataFrame:
@@ -138,29 +191,19 @@ def find_passages(index: DataFrame, words: DataFrame, near_words: int = NEAR_WOR
     a window that start one position apart, the best is returned.
     """
     postings = index.where("term IS NOT NULL").select("row", "pos", "term", "group")
-    frequencies = postings.groupBy("term").agg(F.count("*").alias("frequency"))
-    pairs = broadcast_if_small(rare_pairs(words, frequencies))
-    shift = (F.col("pos") - F.col("item_pos")).alias("shift")
-    paired = (
-        postings.join(pairs, "term")
-        .groupBy("row", "pair", "item", shift, "needed")
-        .agg(F.count("*").alias("present"))
-        .where("present = needed")
-        .select("row", "item", "shift")
-    )
-    grouped = postings.join(broadcast_if_small(word_groups(words)), "group").select("row", "item", shift)
-    around = F.explode(F.array(*(F.col("shift") + i for i in (-1, 0, 1)))).alias("shift")
-    places = stored(paired.union(grouped).distinct().select("row", "item", around).distinct(), "places")
-    wanted = places.join(broadcast_if_small(words), "item").withColumn("pos", F.col("item_pos") + F.col("shift"))
+    places = candidate_places(postings, words)
+    sought = broadcast_if_small(stored(in_segments(words, WINDOW_WORDS - 1), "segments"))
+    wanted = places.join(sought, ["item", "segment"]).withColumn("pos", F.col("item_pos") + F.col("shift"))
     rows = broadcast_if_small(stored(places.select("row").distinct(), "rows"))
     standing = postings.join(rows, "row", "left_semi").select("row", "pos", "term", F.lit(1).alias("here"))
-    looked_up = wanted.join(standing, ["row", "pos", "term"], "left").fillna(0, ["here"]).repartition("row", "item")
+    looked_up = wanted.join(standing, ["row", "pos", "term"], "left").fillna(0, ["here"])
+    looked_up = looked_up.repartition("row", "item", "segment")
 
     # Does the same word of the item stand one position later or earlier?
-    shifts = Window.partitionBy("row", "item", "item_pos").orderBy("shift")
+    shifts = Window.partitionBy("row", "item", "segment", "item_pos").orderBy("shift")
     for name, by in (("later", 1), ("earlier", -1)):
         looked_up = looked_up.withColumn(name, F.coalesce(F.max("here").over(shifts.rangeBetween(by, by)), F.lit(0)))
-    order = Window.partitionBy("row", "item", "shift").orderBy("item_pos")
+    order = Window.partitionBy("row", "item", "segment", "shift").orderBy("item_pos")
     for name in ("here", "later", "earlier"):
         looked_up = looked_up.withColumn(f"{name}_sum", F.sum(name).over(order.rowsBetween(Window.unboundedPreceding, 0)))
     looked_up = looked_up.withColumn("skipped_sum", F.lead("earlier_sum").over(order))
@@ -176,6 +219,7 @@ def find_passages(index: DataFrame, words: DataFrame, near_words: int = NEAR_WOR
         .withColumn("inserted", parted("later_sum", "later_sum") - 1)
         .withColumn("missing", parted("earlier_sum", "skipped_sum"))
         .withColumn("matched", F.greatest("in_place", "inserted", "missing"))
+        .where(F.floor(F.col("item_pos") / SEGMENT_STARTS) == F.col("segment"))
         .where(F.col("item_pos") <= F.col("n_words") - F.col("window"))
         .where(F.col("matched") * WINDOW_WORDS >= F.col("window") * near_words)
     )
@@ -187,6 +231,15 @@ def find_passages(index: DataFrame, words: DataFrame, near_words: int = NEAR_WOR
     )
 
 
+def covered_words(passages: DataFrame) -> DataFrame:
+    """Return (row, n_hit): how many positions of each row the passages cover, overlaps counted once."""
+    spans = passages.groupBy("row", "start").agg((F.col("start") + F.max("window")).alias("end"))
+    before = Window.partitionBy("row").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.greatest(F.coalesce(F.max("end").over(before), F.lit(0)), F.col("start"))
+    added = spans.select("row", F.greatest(F.col("end") - reached, F.lit(0)).alias("added"))
+    return added.groupBy("row").agg(F.sum("added").alias("n_hit"))
+
+
 def contamination(
     docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text"
 ) -> DataFrame:
@@ -201,14 +254,13 @@ def contamination(
     """
     words = item_words(items, item_col, item_text_col)
     index = build_index(docs, stored(words.select("term").distinct(), "terms"), id_col, text_col)
-    passages = find_passages(index, words)
+    passages = stored(find_passages(index, words), "passages")
     exact = F.col("matched") == F.col("window")
-    covered = F.sequence("start", F.col("start") + F.col("window") - 1)
     hits = passages.groupBy("row").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list(F.when(exact, covered))))).alias("n_hit"),
         F.array_sort(F.collect_set(F.when(exact, F.col("item_id").cast("string")))).alias("item_ids"),
         F.count(F.when(~exact, 1)).alias("n_near"),
     )
+    hits = hits.join(covered_words(passages.where(exact)), "row", "left")
     return index.where("n_words IS NOT NULL").join(hits, "row", "left").select(
         "doc_id",
         F.col("n_words").cast("bigint").alias("n_words"),

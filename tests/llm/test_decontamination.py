@@ -110,3 +110,40 @@ def test_documents(spark, data_root, size):
     }
     assert sum(r[5] for r in expected) > 0
     assert {tuple(r)[:6] for r in contaminated_documents(spark, folder).collect()} == expected
+
+
+def near_starts(words, window, allowed=2):
+    """Positions at which ``window`` stands in ``words`` with at most ``allowed`` of its words changed."""
+    size = len(window)
+    for at in range(len(words) - size + 1):
+        if sum(a != b for a, b in zip(words[at : at + size], window, strict=True)) <= allowed:
+            yield at
+
+
+def test_no_near_match_is_lost(spark):
+    """Copies with up to two words replaced, against a search for every window at every position."""
+    rng = random.Random(12)
+    vocabulary = [f"w{i}" for i in range(60)]
+    items = [(i, rng.choices(vocabulary, k=rng.choice([10, 14, 40]))) for i in range(12)]
+    docs = []
+    for doc in range(60):
+        _, words = rng.choice(items)
+        at = rng.randrange(len(words) - 9)
+        copied = words[at : at + 10]
+        for changed in rng.sample(range(10), rng.randrange(3)):
+            copied[changed] = rng.choice(vocabulary)
+        docs.append((doc, rng.choices(vocabulary, k=rng.randrange(5)) + copied + rng.choices(vocabulary, k=5)))
+    words = item_words(spark.createDataFrame([(i, " ".join(w)) for i, w in items], "item_id int, text string"))
+    texts = spark.createDataFrame([(d, " ".join(w)) for d, w in docs], "doc_id int, text string")
+    index = build_index(texts, stored(words.select("term").distinct(), "terms"))
+    ids = {r["row"]: r["doc_id"] for r in index.select("row", "doc_id").distinct().collect()}
+    found = {(ids[r["row"]], r["item_id"], r["start"]) for r in find_passages(index, words).collect()}
+    expected = {
+        (doc, item, at)
+        for doc, text in docs
+        for item, passage in items
+        for first in range(len(passage) - 9)
+        for at in near_starts(text, passage[first : first + 10])
+    }
+    assert len(expected) >= 60
+    assert expected <= found
