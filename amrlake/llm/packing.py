@@ -1,6 +1,7 @@
 """Pack tokenised documents into training sequences of several lengths.
 
-1. Tokenise each document once and cut it into pieces of at most one window.
+1. Tokenise each document once and cut it into pieces of at most one window. Each
+   task numbers its pieces of every length while it writes them.
 2. Count the pieces by length. This table has at most a row a length, however
    many documents there are, so the packing is planned on it: every plan step
    says "so many sequences hold pieces of these lengths".
@@ -8,8 +9,10 @@
    length. Long tiers are packed first and their gaps are filled from shorter
    tiers; what is left packs its own tier where it fills it exactly, and joins
    long windows where it does not.
-4. Number the pieces of each length in blocks and look up each piece's place in
-   the plan. Sequences of one kind are dealt to the step groups in turn, so that
+4. A piece's rank among all of its length is its number plus the pieces of earlier
+   tasks, a table of one row a task and length. The rank gives its place in the plan.
+   The pieces themselves stay where they are, unless that table is too large to
+   broadcast. Sequences of one kind are dealt to the step groups in turn, so that
    groups get equal shares of every tier.
 """
 
@@ -19,6 +22,7 @@ import base64
 import os
 import re
 from array import array
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,18 +30,17 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from amrlake.llm.tables import stored
+from amrlake.llm.tables import broadcast_if_small, stored
 
 WINDOW = 1024
 TIERS = (1024, 512, 256)
 END_ID = 0
 # Sequences of one optimiser step.
 STEP_SEQUENCES = 256
-# Pieces of one length that are numbered together.
-BLOCK_PIECES = 100_000
 
 # How the byte-level vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -80,8 +83,9 @@ class Encoder(dict):
 
 
 def token_pieces(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:
-    """Return (id, start, length, ids, doc_tokens): each document's tokens, cut every ``window`` ids.
+    """Return (id, start, length, ids, doc_tokens, task, nth): each document's tokens, cut every ``window`` ids.
 
+    ``nth`` counts the pieces of one length that one ``task`` gives, from 0.
     ``ids`` holds little-endian unsigned 32-bit integers; the id 0 ends every
     document, so a NULL or empty text is one piece of one id. ``ranks_file`` is a
     tiktoken rank file, read here and sent to the tasks.
@@ -93,17 +97,21 @@ def token_pieces(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(ranks)
         end = array("I", [END_ID]).tobytes()
+        task, given = TaskContext.get().partitionId(), Counter()
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
-                rows, starts, pieces, totals = [], [], [], []
+                rows, starts, pieces, totals, numbers = [], [], [], [], []
                 for row, text in enumerate(batch.column(1)):
                     ids = encoder.encode(text.as_py() or "") + end
                     for start in range(0, len(ids), size):
+                        piece = ids[start : start + size]
                         rows.append(row)
                         starts.append(start // 4)
-                        pieces.append(ids[start : start + size])
+                        pieces.append(piece)
                         totals.append(len(ids) // 4)
+                        numbers.append(given[len(piece)])
+                        given[len(piece)] += 1
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(pa.array(rows, pa.int64())),
@@ -111,13 +119,16 @@ def token_pieces(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_
                         pa.array([len(piece) // 4 for piece in pieces], pa.int64()),
                         pa.array(pieces, pa.binary()),
                         pa.array(totals, pa.int64()),
+                        pa.array([task] * len(rows), pa.int32()),
+                        pa.array(numbers, pa.int64()),
                     ],
-                    ["id", "start", "length", "ids", "doc_tokens"],
+                    ["id", "start", "length", "ids", "doc_tokens", "task", "nth"],
                 )
 
     chosen = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = chosen.schema["id"].dataType.simpleString()
-    return chosen.mapInArrow(cut, f"id {kind}, start bigint, length bigint, ids binary, doc_tokens bigint")
+    columns = "start bigint, length bigint, ids binary, doc_tokens bigint, task int, nth bigint"
+    return chosen.mapInArrow(cut, f"id {kind}, {columns}")
 
 
 @dataclass
@@ -181,20 +192,22 @@ def _places(kinds: list[Kind]) -> dict[str, np.ndarray]:
 
 
 def pack(pieces: DataFrame, tiers: tuple[int, ...] = TIERS, step_sequences: int = STEP_SEQUENCES) -> DataFrame:
-    """Add sequence_id, offset, tier and step_group to stored pieces.
+    """Replace task and nth of stored pieces by sequence_id, offset, tier and step_group.
 
-    ``pieces`` has a ``length`` of 1 to the longest tier in every row, and is read
-    three times, so it should be a written table. All other columns are kept as they
-    are; columns with the names above are replaced. Equal rows get different places.
+    ``pieces`` has a ``length`` of 1 to the longest tier in every row, and (task, length,
+    nth) tells its rows apart, nth counting from 0. It is read twice, and must be a
+    written table: computed again, a task's pieces could come with other numbers. All
+    other columns are kept as they are; columns with the names above are replaced.
     A sequence holds its pieces without gaps from offset 0. It fills its tier
     exactly, unless that is the longest one, where the rest is padding.
     """
-    pieces = pieces.drop("sequence_id", "offset", "tier", "step_group", "_block", "_nth", "_before", "_place")
-    counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
+    pieces = pieces.drop("sequence_id", "offset", "tier", "step_group", "_before", "_place")
+    numbered = stored(pieces.groupBy("length", "task").count(), "numbered")
+    sizes = numbered.groupBy("length").agg(F.sum("count").alias("count"))
+    counts = {row["length"]: row["count"] for row in sizes.collect()}
     kinds = plan_sequences(counts, tiers)
     places = _places(kinds)
     groups = max(1, -(-sum(kind.count for kind in kinds) // step_sequences))
-    blocks = max(1, sum(counts.values()) // BLOCK_PIECES)
 
     @F.pandas_udf("sequence_id bigint, offset bigint, tier int, step_group bigint")
     def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
@@ -208,14 +221,11 @@ def pack(pieces: DataFrame, tiers: tuple[int, ...] = TIERS, step_sequences: int
             {"sequence_id": sequence, "offset": offset, "tier": places["tier"][row], "step_group": sequence % groups}
         )
 
-    in_block = pieces.withColumn("_block", F.pmod(F.xxhash64(*pieces.columns), F.lit(blocks)))
-    sizes = in_block.groupBy("length", "_block").count()
-    earlier = Window.partitionBy("length").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    before = sizes.select("length", "_block", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
-    order = Window.partitionBy("length", "_block").orderBy(*pieces.columns)
-    ranked = in_block.withColumn("_nth", F.row_number().over(order) - 1).join(before, ["length", "_block"])
-    placed = ranked.withColumn("_place", place("length", F.col("_nth") + F.col("_before")))
-    return placed.select(*pieces.columns, "_place.*")
+    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    before = numbered.select("length", "task", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+    ranked = pieces.join(broadcast_if_small(stored(before, "before")), ["length", "task"])
+    placed = ranked.withColumn("_place", place("length", F.col("nth") + F.col("_before")))
+    return placed.select(*(c for c in pieces.columns if c not in ("task", "nth")), "_place.*")
 
 
 def default_ranks() -> str:
