@@ -21,10 +21,11 @@ from __future__ import annotations
 import hashlib
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from amrlake.llm.ordering import group_key, numbered
 from amrlake.llm.tables import broadcast_if_small, stored
 
 ARITY = 8
@@ -76,30 +77,12 @@ def log_position(level: int, index: int, leaves: int) -> int:
     return _completed(leaves) + level - full_levels - 1
 
 
-def numbered_leaves(rows: DataFrame, order: list[str]) -> DataFrame:
-    """Add _index, from 0 within each _tree in the given order, and _leaves, the size of the tree."""
-    sorted_rows = rows.repartitionByRange("_tree", *order).sortWithinPartitions("_tree", *order)
-    placed = stored(sorted_rows.withColumn("_at", F.monotonically_increasing_id()), "leaves")
-    part = F.shiftright("_at", 33)
-    runs = placed.groupBy("_tree", part.alias("_part")).agg(F.min("_at").alias("_first"), F.count("*").alias("_rows"))
-    tree = Window.partitionBy("_tree")
-    earlier = tree.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = runs.select(
-        "_tree",
-        "_part",
-        (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first")).alias("_offset"),
-        F.sum("_rows").over(tree).alias("_leaves"),
-    )
-    joined = placed.withColumn("_part", part).join(broadcast_if_small(stored(offsets, "offsets")), ["_tree", "_part"])
-    return joined.withColumn("_index", F.col("_at") + F.col("_offset")).drop("_at", "_part", "_offset")
-
-
 def _build(base: int):
     """Builder of the levels above ``base``: gives all nodes of its stretch in the order of the log."""
 
     def build(stretch: pa.Table) -> pa.Table:
         stretch = stretch.sort_by("_index")
-        tree, leaves = stretch["_tree"][0].as_py(), stretch["_leaves"][0].as_py()
+        tree, leaves = stretch["_tree"][0].as_py(), stretch["_rows"][0].as_py()
         level, first, nodes = base, stretch["_index"][0].as_py(), stretch["_digest"].to_pylist()
         log = []
         while True:
@@ -115,7 +98,7 @@ def _build(base: int):
             {
                 "_tree": pa.array([tree] * len(log), pa.string()),
                 "_stretch": pa.array([stretch_no] * len(log), pa.int64()),
-                "_leaves": pa.array([leaves] * len(log), pa.int64()),
+                "_rows": pa.array([leaves] * len(log), pa.int64()),
                 "_position": pa.array(positions, pa.int64()),
                 "_level": pa.array(levels, pa.int32()),
                 "_index": pa.array(indexes, pa.int64()),
@@ -133,18 +116,18 @@ def in_stretches(rows: DataFrame) -> DataFrame:
 def append_log(leaves: DataFrame) -> list[DataFrame]:
     """Build all trees; returns the stored log of each round of builders, the lowest first.
 
-    ``leaves`` has _tree, _index, _leaves and _digest. A log row is a node with its
+    ``leaves`` has _tree, _index, _rows and _digest. A log row is a node with its
     _position in the log of its tree; nodes between two rounds stand in both.
     """
-    schema = "_tree string, _stretch long, _leaves long, _position long, _level int, _index long, _digest string"
-    nodes, logs = leaves.select("_tree", "_index", "_leaves", "_digest"), []
-    largest = leaves.agg(F.max("_leaves")).first()[0] or 0
+    schema = "_tree string, _stretch long, _rows long, _position long, _level int, _index long, _digest string"
+    nodes, logs = leaves.select("_tree", "_index", "_rows", "_digest"), []
+    largest = leaves.agg(F.max("_rows")).first()[0] or 0
     while not logs or nodes_at(BUILDER_LEVELS * len(logs), largest) > 1:
         base = BUILDER_LEVELS * len(logs)
         built = in_stretches(nodes).groupBy("_tree", "_stretch").applyInArrow(_build(base), schema)
         logs.append(stored(built, f"log_{base}"))
-        top = logs[-1].where((F.col("_level") == base + BUILDER_LEVELS) & (F.col("_leaves") > ARITY ** (base + BUILDER_LEVELS)))
-        nodes = top.select("_tree", "_index", "_leaves", "_digest")
+        top = logs[-1].where((F.col("_level") == base + BUILDER_LEVELS) & (F.col("_rows") > ARITY ** (base + BUILDER_LEVELS)))
+        nodes = top.select("_tree", "_index", "_rows", "_digest")
     return logs
 
 
@@ -153,7 +136,7 @@ def tree_roots(logs: list[DataFrame]) -> DataFrame:
     roots = []
     for nth, log in enumerate(logs):
         smaller = STRETCH**nth if nth else 0
-        finished = log.where((F.col("_leaves") > smaller) & (F.col("_leaves") <= STRETCH ** (nth + 1)))
+        finished = log.where((F.col("_rows") > smaller) & (F.col("_rows") <= STRETCH ** (nth + 1)))
         last = finished.groupBy("_tree").agg(F.max_by("_digest", "_position").alias("_digest"))
         roots.append(last)
     found = roots[0]
@@ -182,7 +165,7 @@ def _extract(base: int):
             return runs[level, parent]
 
         lefts, rights, ends = [], [], [0]
-        for index, leaves in zip(wanted["_index"].to_pylist(), wanted["_leaves"].to_pylist(), strict=True):
+        for index, leaves in zip(wanted["_index"].to_pylist(), wanted["_rows"].to_pylist(), strict=True):
             for level in range(base, base + BUILDER_LEVELS):
                 if nodes_at(level, leaves) == 1:
                     break
@@ -203,23 +186,23 @@ def _extract(base: int):
 
 
 def read_proofs(wanted: DataFrame, logs: list[DataFrame], above: DataFrame) -> DataFrame:
-    """Add _proof to leaves given by _tree, _index and _leaves.
+    """Add _proof to leaves given by _tree, _index and _rows.
 
     ``above`` has (_tree, _above): what follows in a proof behind the root of that tree.
     """
-    sizes = logs[0].where("_index = 0 AND _level = 0").select("_tree", "_leaves")
+    sizes = logs[0].where("_index = 0 AND _level = 0").select("_tree", "_rows")
     ends = sizes.join(above, "_tree")
     upper = None
     for nth in reversed(range(len(logs))):
         base, log = BUILDER_LEVELS * nth, logs[nth]
-        finished = ends.where((F.col("_leaves") > (STRETCH**nth if nth else 0)) & (F.col("_leaves") <= STRETCH ** (nth + 1)))
+        finished = ends.where((F.col("_rows") > (STRETCH**nth if nth else 0)) & (F.col("_rows") <= STRETCH ** (nth + 1)))
         passed = finished.select("_tree", F.lit(0).cast("long").alias("_stretch"), "_above")
         if upper is not None:
             passed = passed.unionByName(upper)
         slices = log.select("_tree", "_stretch", "_position", "_digest").unionByName(passed, allowMissingColumns=True)
         # New column identities, as the rows may come from the same log.
         slices = slices.toDF(*slices.columns)
-        rows = wanted if nth == 0 else log.where(F.col("_level") == base).select("_tree", "_index", "_leaves")
+        rows = wanted if nth == 0 else log.where(F.col("_level") == base).select("_tree", "_index", "_rows")
         rows = in_stretches(rows)
         schema = T.StructType([*rows.schema, T.StructField("_proof", PROOF)])
         keys = ["_tree", "_stretch"]
@@ -250,17 +233,16 @@ def manifest(rows: DataFrame, group_col: str, order_col: str, leaf_col: str = "l
     names that start with ``_``, are replaced; all others are kept.
     """
     own = [c for c in rows.columns if not c.startswith("_") and c not in ("subroot", "root", "proof")]
-    tree = F.when(F.col(group_col).isNull(), "").otherwise(F.concat(F.lit("="), F.col(group_col).cast("string")))
-    keyed = rows.select(*own, tree.alias("_tree"), F.col(order_col).alias("_order"), F.col(leaf_col).alias("_digest"))
-    leaves = numbered_leaves(keyed, ["_order", "_digest"])
+    keyed = rows.select(*own, group_key(F.col(group_col)).alias("_tree"), F.col(order_col).alias("_order"), F.col(leaf_col).alias("_digest"))
+    leaves = numbered(keyed, "_tree", ["_order", "_digest"])
     logs = append_log(leaves)
 
     subroots = stored(tree_roots(logs).select(F.col("_tree").alias("_group"), "_digest", F.lit("").alias("_tree")), "subroots")
-    groups = numbered_leaves(subroots, ["_group"])
+    groups = numbered(subroots, "_tree", ["_group"])
     group_logs = append_log(groups)
     root = tree_roots(group_logs).first()
     end = rows.sparkSession.createDataFrame([("", [])], T.StructType().add("_tree", "string").add("_above", PROOF))
-    above = read_proofs(groups.select("_group", "_tree", "_index", "_leaves"), group_logs, end)
+    above = read_proofs(groups.select("_group", "_tree", "_index", "_rows"), group_logs, end)
     above = stored(above.select(F.col("_group").alias("_tree"), F.col("_proof").alias("_above")), "above")
 
     named = subroots.select(F.col("_group").alias("_tree"), F.col("_digest").alias("subroot"))
