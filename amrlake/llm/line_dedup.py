@@ -69,9 +69,13 @@ def drop_repeated_lines(
     hashes = stored(line_hashes(docs, id_col, text_col, min_chars), "lines")
     repeated = (
         hashes.groupBy("line")
-        .agg(F.count("*").alias("documents"), F.min("id").alias("keeper"), F.max("id").alias("last"))
-        .where((F.col("documents") >= min_documents) & (F.col("keeper") < F.col("last")))
+        .agg(F.count("*").alias("rows"), F.min("id").alias("keeper"), F.max("id").alias("last"))
+        .where((F.col("rows") >= min_documents) & (F.col("keeper") < F.col("last")))
     )
+    if min_documents > 2:
+        # Rows with the same id are one document; with two documents, the smallest and the largest id tell.
+        ids = hashes.join(repeated, "line", "left_semi").distinct().groupBy("line").count()
+        repeated = repeated.join(ids.where(F.col("count") >= min_documents), "line", "left_semi")
     # A small table needs no shuffle; beside a larger stored one, Spark can split the hashes of a very common line.
     repeated = broadcast_if_small(stored(repeated.select("line", "keeper"), "repeated"))
     leaving = (

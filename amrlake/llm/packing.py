@@ -48,7 +48,7 @@ SPECIAL = {"<|endoftext|>": 50256}
 WIDE_SPACE = re.compile(r" \s| $")
 WORD_SPACE = re.compile(r" (?=\S)")
 # Words that a Python worker remembers the ids of, and the longest of them.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 400_000
 REMEMBERED_LENGTH = 40
 
 
@@ -65,7 +65,8 @@ class Encoder(dict):
         self.encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=table, special_tokens=SPECIAL)
 
     def ids(self, text: str) -> bytes:
-        return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
+        """Ids of a text without special tokens."""
+        return array("I", self.encoding.encode_ordinary(text)).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         ids = self.ids(f" {word}")
@@ -77,7 +78,7 @@ class Encoder(dict):
 
     def encode(self, text: str) -> bytes:
         if "<|" in text:
-            return self.ids(text)
+            return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
         first, *words = WORD_SPACE.split(text) if WIDE_SPACE.search(text) else text.split(" ")
         return self.ids(first) + b"".join(map(self.__getitem__, words))
 

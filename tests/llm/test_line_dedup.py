@@ -54,3 +54,11 @@ def test_documents(spark, small_dir):
     expected = {(d, n, gone, hashlib.sha256(t.encode()).hexdigest()) for d, t, n, gone in plain(rows)}
     assert sum(gone for _, _, gone, _ in expected) > 0
     assert {tuple(r) for r in document_line_dedup(spark, small_dir).collect()} == expected
+
+
+def test_repeated_rows_are_one_document(spark):
+    line = "a line that is long enough"
+    docs = spark.createDataFrame([(1, line), (1, line), (2, line)], "doc_id long, text string")
+    assert {r["n_dropped"] for r in drop_repeated_lines(docs, min_documents=3).collect()} == {0}
+    more = docs.unionAll(spark.createDataFrame([(3, line)], docs.schema))
+    assert sorted((r["doc_id"], r["n_dropped"]) for r in drop_repeated_lines(more, min_documents=3).collect()) == [(1, 0), (1, 0), (2, 1), (3, 1)]
