@@ -208,8 +208,8 @@ WITH files AS (
   {_union([f"SELECT file_path, count(DISTINCT line_no) AS line_count, {_export_case(t)} AS export FROM {t} GROUP BY file_path" for t in LINE_TABLES])}
 ), produced AS (SELECT file_path, count(*) AS rows FROM ({_PRODUCED}) GROUP BY file_path)
 SELECT f.file_path,
-       nullif(split_part(f.file_path, '/', 2), '') AS layer,
-       nullif(split_part(f.file_path, '/', 3), '') AS network,
+       CASE WHEN len(string_split(f.file_path, '/')) > 2 THEN split_part(f.file_path, '/', 2) END AS layer,
+       CASE WHEN len(string_split(f.file_path, '/')) > 3 THEN split_part(f.file_path, '/', 3) END AS network,
        split_part(f.file_path, '/', -1) AS file_name,
        f.export,
        {NAME_YEAR.replace("file_path", "f.file_path")} AS name_year,

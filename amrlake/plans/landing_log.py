@@ -20,7 +20,7 @@ from amrlake.sources.landing import (
     file_name,
     name_specimen,
     name_year_after_last_underscore,
-    path_segment,
+    path_folder,
     read_arrivals,
     read_lines,
 )
@@ -111,8 +111,8 @@ def file_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     joined = files.join(produced, "file_path", "left")
     return joined.select(
         "file_path",
-        path_segment(F.col("file_path"), 2).alias("layer"),
-        path_segment(F.col("file_path"), 3).alias("network"),
+        path_folder(F.col("file_path"), 2).alias("layer"),
+        path_folder(F.col("file_path"), 3).alias("network"),
         name.alias("file_name"),
         "export",
         name_year_after_last_underscore(name).alias("name_year"),

@@ -37,7 +37,7 @@ from amrlake.functions.blank import (
     reliability_score,
     safe_ratio,
 )
-from amrlake.operators.lookup import slice_by
+from amrlake.operators.lookup import attach_value, slice_by
 from amrlake.plans.star import Star
 
 
@@ -82,7 +82,7 @@ def implementation_aggregate(indicators: DataFrame) -> DataFrame:
     indicators_n = F.countDistinct("indicator")
     return indicators.agg(
         (summed / F.lit(100.0)).alias("implementation_score"),
-        F.try_divide(F.nullif(summed, F.lit(0.0)), indicators_n * F.lit(100.0)).alias(
+        F.try_divide(summed, indicators_n * F.lit(100.0)).alias(
             "implementation_score_normalized"
         ),
     )
@@ -216,18 +216,18 @@ def _sliced(star: Star, aggregate: Callable, own: tuple[str, ...], by: tuple[str
 
 
 def measure_table(star: Star, by: tuple[str, ...] = ("year",), slices: dict[str, str] | None = None) -> DataFrame:
-    """Every measure in total, per year, per member of one dimension, or per member and year.
+    """Every measure in total or by any selection of key columns.
 
-    ``by`` names key columns: ``year`` and one of ``geography_id``, ``infection_id``,
-    ``pathogen_id`` and ``antibiotic_id``. ``slices`` keeps one member of a dimension, by
+    ``by`` names ``year`` and any of ``geography_id``, ``infection_id``, ``pathogen_id``
+    and ``antibiotic_id``. ``slices`` keeps one member of a dimension, by
     key column and name, for example ``{"infection_id": "BLOOD"}``. Both reach every fact
     that has the key; a fact without it stays whole and repeats its coarser value.
-    Every window year and every member appears, with or without data.
+    Every combination of window years and members appears, with or without data.
     """
     slices = slices or {}
     members = [key for key in by if key != "year"]
     known = {*COVERAGE_KEYS, *RESISTANCE_KEYS}
-    if len(members) > 1 or not {*by, *slices} <= known or "year" in slices:
+    if not {*by, *slices} <= known or "year" in slices:
         raise ValueError(f"no measures by {by!r} for {slices!r}")
     if not members and not slices:
         return yearly_measures(star) if by else grand_total(star)
@@ -241,8 +241,16 @@ def measure_table(star: Star, by: tuple[str, ...] = ("year",), slices: dict[str,
     ]
     implementation = implementation_aggregate(star.fact_current_indicators)
     if members:
-        dim = star.dimension(members[0])
-        df = dim.df.where(F.col(dim.value_col) == slices[members[0]]) if members[0] in slices else dim.df
+        df = None
+        for key in members:
+            dim = star.dimension(key)
+            if df is None:
+                df = dim.df
+            else:
+                # Keys are 1..n, so all members of a further dimension need no join.
+                more = F.explode(F.sequence(F.lit(1), F.lit(max(dim.members, 1)))).cast("long")
+                df = attach_value(df.withColumn(key, more), dim)
+            df = df.where(F.col(dim.value_col) == slices[key]) if key in slices else df.where(F.col(dim.value_col).isNotNull())
         df = df.withColumn("year", F.explode(F.sequence(F.lit(star.start), F.lit(star.end)))) if "year" in by else df
         df = attach_scalar(df, implementation)
     else:

@@ -25,7 +25,7 @@ from amrlake.operators.lookup import attach_value, sized
 from amrlake.plans import measures as M
 from amrlake.plans.silver import reporting_status_rows
 from amrlake.plans.star import WINDOW_END, WINDOW_START, Star
-from amrlake.sources.landing import path_segment, read_lines
+from amrlake.sources.landing import path_folder, read_lines
 
 # Relative accuracy parameter of the quantile sketches (rank error <= n / accuracy).
 QUANTILE_ACCURACY = 10_000
@@ -39,7 +39,10 @@ BLIND_SPOT_COMPLETENESS = 0.8
 EXPECTED_SPECIMENS = ("BLOOD", "STOOL", "URINE", "UROGENITAL")
 
 
-def _star(spark: SparkSession, source_dir: str, start: int = WINDOW_START, end: int = WINDOW_END) -> Star:
+def _star(spark: SparkSession, source_dir: str | Star, start: int = WINDOW_START, end: int = WINDOW_END) -> Star:
+    """The star schema over a landing folder; a schema that exists already is taken as it is."""
+    if isinstance(source_dir, Star):
+        return source_dir
     return Star.from_landing(spark, source_dir, start, end)
 
 
@@ -525,7 +528,7 @@ def report_funnel_by_network(spark: SparkSession, source_dir: str) -> DataFrame:
     enrol CTAs but do not get them to report, with each stage's share of the previous."""
     rows = reporting_status_rows(read_lines(spark, source_dir, "system_lines"))
     rows = rows.where(F.col("year").between(WINDOW_START, WINDOW_END)).withColumn(
-        "network", path_segment(F.col("file_path"), 3)
+        "network", path_folder(F.col("file_path"), 3)
     )
     sums = rows.groupBy("network", "year").agg(*[F.sum(stage).alias(stage) for stage in FUNNEL_STAGES])
     stages = []

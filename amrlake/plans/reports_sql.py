@@ -22,8 +22,7 @@ MEASURE_CTES = """
 , amr_year AS (SELECT year, avg(rate_median) AS resistance_mean FROM fact_global_amr GROUP BY year)
 , impl AS (
   SELECT sum(CASE WHEN lower(status) = 'available' THEN percentage END) / 100.0 AS implementation_score,
-         CASE WHEN sum(CASE WHEN lower(status) = 'available' THEN percentage END) <> 0
-              AND count(DISTINCT indicator) > 0
+         CASE WHEN count(DISTINCT indicator) > 0
          THEN sum(CASE WHEN lower(status) = 'available' THEN percentage END)
               / (100.0 * count(DISTINCT indicator)) END AS implementation_score_normalized
   FROM fact_current_indicators)

@@ -64,9 +64,10 @@ def file_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def path_segment(path: Column, index: int) -> Column:
-    """The index-th (1-based) '/'-separated segment of a path, NULL if absent."""
-    return F.get(F.split(path, "/"), index - 1)
+def path_folder(path: Column, index: int) -> Column:
+    """The index-th (1-based) segment of a path if it is a folder, NULL for the file name itself."""
+    parts = F.split(path, "/")
+    return F.when(F.size(parts) > index, F.get(parts, index - 1))
 
 
 def name_year_between(name: Column) -> Column:

@@ -123,6 +123,19 @@ def current_path(spark: SparkSession, layer: str, name: str) -> str | None:
     return latest[0][0] if latest else None
 
 
+def current_paths(spark: SparkSession, layer: str) -> dict[str, str]:
+    """Name and path of the most recently published version of every table of ``layer``."""
+    try:
+        catalog = spark.read.parquet(f"{lake_root(spark)}/{CATALOG}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    newest = F.max_by("path", F.struct("published_at", "entry")).alias("path")
+    rows = catalog.where(F.col("layer") == layer).groupBy("table_name").agg(newest).collect()
+    return {row["table_name"]: row["path"] for row in rows}
+
+
 def write_and_publish(
     spark: SparkSession,
     df: DataFrame,

@@ -52,7 +52,9 @@ def _run_line_ingest(
 ) -> DataFrame:
     root = job_root(spark, f"ingest_{table}", source_dir, rebuild)
     output, checkpoint = f"{root}/{silver}", f"{root}/_checkpoint"
-    lines = stream_table(spark, source_dir, table, LINE_SCHEMA)
+    # As many files a batch as cores: the lines are spread over that many partitions.
+    cores = spark.sparkContext.defaultParallelism
+    lines = stream_table(spark, source_dir, table, LINE_SCHEMA, max_files_per_trigger=cores)
     query = start_line_ingest(lines, transform, SILVER_COLUMNS[silver], output, checkpoint)
     query.awaitTermination()
     publish_table(spark, "silver", silver, output)

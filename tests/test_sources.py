@@ -74,8 +74,10 @@ def test_measure_table_dispatches_by_grain(spark, small_dir):
     star = Star.from_landing(spark, small_dir)
     assert M.measure_table(star, ()).count() == 1
     assert M.measure_table(star, ("year",)).count() == 5
-    assert M.measure_table(star, ("year",), specimen="BLOOD").count() == 5
+    assert M.measure_table(star, ("year",), slices={"infection_id": "BLOOD"}).count() == 5
     countries = star.dim_geography.count()
     assert M.measure_table(star, ("year", "geography_id")).count() == 5 * countries
+    pairs = M.measure_table(star, ("geography_id", "infection_id"))
+    assert pairs.count() == countries * star.dim_infection.count()
     with pytest.raises(ValueError):
-        M.measure_table(star, ("pathogen_id",))
+        M.measure_table(star, ("network",))
