@@ -57,8 +57,8 @@ def measure_selections(star: Star) -> DataFrame:
     capacity = by_year.unionByName(capacity_aggregate(star, []).withColumn("year", F.lit(ALL)))
 
     # Keys are 1..n, so all selections are counted out without a join.
-    upto = lambda n: F.explode(F.sequence(F.lit(ALL), F.lit(n))).cast("long")
     none = F.lit(ALL).cast("long")
+    upto = lambda n: F.explode(F.sequence(none, F.lit(n).cast("long")))
     countries = star.dim_geography.select("geography_id", none.alias("pathogen_id"), none.alias("antibiotic_id"))
     drugs = star.spark.range(star.pathogen.members + 1).select(
         none.alias("geography_id"), F.col("id").alias("pathogen_id"), upto(star.antibiotic.members).alias("antibiotic_id")

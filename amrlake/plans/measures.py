@@ -248,7 +248,7 @@ def measure_table(star: Star, by: tuple[str, ...] = ("year",), slices: dict[str,
                 df = dim.df
             else:
                 # Keys are 1..n, so all members of a further dimension need no join.
-                more = F.explode(F.sequence(F.lit(1), F.lit(max(dim.members, 1)))).cast("long")
+                more = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(max(dim.members, 1)).cast("long")))
                 df = attach_value(df.withColumn(key, more), dim)
             df = df.where(F.col(dim.value_col) == slices[key]) if key in slices else df.where(F.col(dim.value_col).isNotNull())
         df = df.withColumn("year", F.explode(F.sequence(F.lit(star.start), F.lit(star.end)))) if "year" in by else df

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from amrlake.plans.analysis_sql import ANALYSIS_SQL
 from amrlake.plans.audit_sql import AUDIT_SQL
 from amrlake.plans.reports_sql import REPORTS_SQL
 from amrlake.plans.silver_sql import SILVER_SQL
@@ -21,4 +22,5 @@ ORACLE_SQL = {
     **STAR_SQL,
     **REPORTS_SQL,
     **AUDIT_SQL,
+    **ANALYSIS_SQL,
 }

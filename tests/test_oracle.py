@@ -6,12 +6,12 @@ import os
 
 import pytest
 
-from amrlake.plans import landing_log, quality, refresh, reports, silver, star
+from amrlake.plans import corrections, landing_log, quality, refresh, reports, silver, star, trends
 from amrlake.plans.oracle_sql import ORACLE_SQL
 from amrlake.streaming import file_merge, ingest
 from compare import assert_same_rows
 
-MODULES = (reports, quality, landing_log, refresh, file_merge, ingest)
+MODULES = (reports, corrections, trends, quality, landing_log, refresh, file_merge, ingest)
 
 QUERIES = {
     "clean_country_coverage": silver.clean_country_coverage,
