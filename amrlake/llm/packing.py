@@ -25,6 +25,7 @@ from array import array
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -83,6 +84,12 @@ class Encoder(dict):
         return self.ids(first) + b"".join(map(self.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def encoder_of(ranks: bytes) -> Encoder:
+    """The encoder of a rank file; a Python worker keeps it, and the words it knows, for its next tasks."""
+    return Encoder(ranks)
+
+
 def token_pieces(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:
     """Return (id, start, length, ids, doc_tokens, task, nth): each document's tokens, cut every ``window`` ids.
 
@@ -96,7 +103,7 @@ def token_pieces(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_
     size = 4 * window
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(ranks)
+        encoder = encoder_of(ranks)
         end = array("I", [END_ID]).tobytes()
         task, given = TaskContext.get().partitionId(), Counter()
         for whole in batches:
