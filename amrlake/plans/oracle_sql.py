@@ -7,6 +7,7 @@ from amrlake.plans.audit_sql import AUDIT_SQL
 from amrlake.plans.reports_sql import REPORTS_SQL
 from amrlake.plans.silver_sql import SILVER_SQL
 from amrlake.plans.star_sql import STAR_SQL
+from amrlake.plans.stewardship_sql import STEWARDSHIP_SQL
 
 CLEANING_QUERIES = {
     "clean_country_coverage": "coverage_maps",
@@ -23,4 +24,5 @@ ORACLE_SQL = {
     **REPORTS_SQL,
     **AUDIT_SQL,
     **ANALYSIS_SQL,
+    **STEWARDSHIP_SQL,
 }

@@ -16,7 +16,7 @@ from amrlake.sources.landing import LINE_TABLES, path_folder, read_arrivals, rea
 from amrlake.sources.storage import new_run_root, overwrite_table
 
 
-def _written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str) -> DataFrame:
     """Grouped rows that several steps read, stored once."""
     path = f"{new_run_root(df.sparkSession, 'trends')}/{name}"
     overwrite_table(df, path)
@@ -76,7 +76,7 @@ def emerging_resistance(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _network_rows(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+def network_rows(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """Silver rows with the reporting network whose folder they came in."""
     rows = silver_rows(spark, source_dir, table, lineage=True)
     return rows.withColumn("network", path_folder(F.col("file_path"), 3)).drop("file_path", "line_no")
@@ -96,7 +96,7 @@ def reconcile_isolate_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     keys = ["network", "year", "specimen"]
     parts = None
     for name, (table, column) in sources.items():
-        summed = _network_rows(spark, source_dir, table).groupBy(*keys).agg(F.sum(column).alias(name))
+        summed = network_rows(spark, source_dir, table).groupBy(*keys).agg(F.sum(column).alias(name))
         parts = summed if parts is None else parts.unionByName(summed, allowMissingColumns=True)
     sums = parts.groupBy(*keys).agg(*(F.max(name).cast("long").alias(name) for name in sources))
     return sums.select(
@@ -123,14 +123,14 @@ def bias_adjusted_resistance(spark: SparkSession, source_dir: str) -> DataFrame:
         "rows": F.count("*"),
     }
     names = ["pathogen", "antibiotic"]
-    rows = _network_rows(spark, source_dir, "pathogen_antibiotic_coverage")
+    rows = network_rows(spark, source_dir, "pathogen_antibiotic_coverage")
     # All years, as members of a dimension may occur outside the window only.
     grouped = rows.groupBy("network", "year", *names).agg(*(column.alias(name) for name, column in sums.items()))
-    grouped = _written(grouped, "resistance_by_network")
+    grouped = written(grouped, "resistance_by_network")
     for name in names:
         star.__dict__[name] = star._members(name, grouped)
 
-    coverage = star.windowed(_network_rows(spark, source_dir, "coverage_maps")).groupBy("network", "year").agg(
+    coverage = star.windowed(network_rows(spark, source_dir, "coverage_maps")).groupBy("network", "year").agg(
         safe_ratio(F.sum("isolates_with_ast"), F.sum("isolates")).alias("completeness"),
         F.avg("bcis_per_million").alias("density"),
     )
@@ -168,7 +168,7 @@ def trend_vintages(spark: SparkSession, source_dir: str) -> DataFrame:
     by that quarter; running sums over the quarters then give all past states.
     """
     landings = read_arrivals(spark, source_dir).select("file_path", quarter_end(F.col("landed_at")).alias("as_of"))
-    first = _written(landings.groupBy("file_path").agg(F.min("as_of").alias("as_of")), "first_landings")
+    first = written(landings.groupBy("file_path").agg(F.min("as_of").alias("as_of")), "first_landings")
     years = F.explode(F.sequence(F.lit(WINDOW_START), F.lit(WINDOW_END))).alias("year")
 
     def summed(table: str, where: str, *keys: str, **sums: Column) -> DataFrame:
