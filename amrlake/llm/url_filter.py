@@ -16,8 +16,8 @@ from amrlake.llm.components import connected_components
 from amrlake.llm.tables import broadcast_if_small, stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# What follows the first "://": the host, then the path.
-ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
+# What follows the first "://": the host, then the path, then the query.
+ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)(\?[^#]*)?"
 CANONICAL_TAG = r"(?is)<link\b(?=[^>]*\brel\s*=\s*[\"']?canonical\b)[^>]*?\bhref\s*=\s*[\"']?([^\"'\s>]+)"
 REFRESH_TAG = r"(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b)[^>]*?\burl\s*=\s*[\"']?([^\"'\s>]+)"
 
@@ -32,15 +32,54 @@ def path_of(url: str) -> Column:
     return F.coalesce(F.regexp_extract(url, ADDRESS, 2), F.lit(""))
 
 
+def _without_dots(path: Column) -> Column:
+    """A path without its ``.`` and ``..`` steps."""
+    steps = F.split(path, "/")
+    last = F.element_at(steps, -1)
+    # A path that ends in such a step names a folder.
+    steps = F.when(last.isin(".", ".."), F.concat(steps, F.array(F.lit("")))).otherwise(steps)
+    up = lambda done: F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))
+    step = lambda done, name: F.when(name == "..", up(done)).when(name == ".", done).otherwise(F.concat(done, F.array(name)))
+    walked = F.aggregate(F.slice(steps, 2, F.size(steps)), F.array(F.lit("")), step)
+    return F.array_join(walked, "/")
+
+
+def resolved(target: str, base: str) -> Column:
+    """The full URL of a link on the page ``base``; NULL for links that are no web address.
+
+    Links may be full, start at the scheme, the host or the query, or be relative to the
+    page's folder.
+    """
+    link = F.regexp_replace(target, "&amp;", "&")
+    # A link that is only a fragment stays on the page, query included.
+    page = F.when(link.startswith("#"), F.substring_index(base, "#", 1)).otherwise(F.regexp_extract(base, r"(?s)^[^?#]*", 0))
+    scheme, origin = F.regexp_extract(base, r"(?s)^(.*?:)//", 1), F.regexp_extract(base, r"(?s)^.*?://[^/?#]*", 0)
+    folder = F.regexp_replace(path_of(base), "[^/]*$", "")
+    path, rest = F.regexp_extract(link, r"(?s)^[^?#]*", 0), F.regexp_extract(link, r"(?s)[?#].*$", 0)
+    rooted = F.when(path.startswith("/"), path).otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), path))
+    return (
+        F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), link)
+        .when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:") | (origin == ""), None)
+        .when(link.startswith("//"), F.concat(scheme, link))
+        .when(path == "", F.concat(page, rest))
+        .otherwise(F.concat(origin, _without_dots(rooted), rest))
+    )
+
+
 def declared_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """Links (source, target) to other addresses that pages declare in canonical or refresh tags."""
-    tags = F.array(F.regexp_extract(html_col, CANONICAL_TAG, 1), F.regexp_extract(html_col, REFRESH_TAG, 1))
-    return pages.select(F.col(url_col).alias("source"), F.explode(tags).alias("target")).where("target LIKE '%://%'")
+    """Links (source, target) to other addresses that pages declare in canonical or refresh tags.
+
+    All such tags of a page count. Pages without a URL, and links that are no web address, give none.
+    """
+    tags = F.concat(*(F.regexp_extract_all(html_col, F.lit(tag), F.lit(1)) for tag in (CANONICAL_TAG, REFRESH_TAG)))
+    links = pages.select(F.col(url_col).alias("source"), F.explode(tags).alias("link"))
+    return links.select("source", resolved("link", "source").alias("target")).dropna()
 
 
 def _address(url: str) -> Column:
-    """What redirects are followed by: host and path, without scheme, query, fragment and last slash."""
-    return F.concat(host_of(url), F.regexp_replace(path_of(url), "/$", ""))
+    """What redirects are followed by: host, path and query, without scheme, fragment and the path's last slash."""
+    query = F.coalesce(F.regexp_extract(url, ADDRESS, 3), F.lit(""))
+    return F.concat(host_of(url), F.regexp_replace(path_of(url), "/$", ""), query)
 
 
 def judge_addresses(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -73,6 +112,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame, id_col: str
     blocked if a rule blocks one, else allowed. URLs that are NULL or have no host are
     no one's other address. Repeated rows are returned as often as they come.
     """
+    links = stored(links.select("source", "target"), "links")
     known = pages.select(F.col(url_col).alias("url")).unionAll(links.selectExpr("source AS url"))
     known = known.unionAll(links.selectExpr("target AS url")).dropna().distinct()
     judged = stored(judge_addresses(known, rules).withColumn("address", _address("url")), "judged")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from urllib.parse import urljoin
 
 from amrlake.llm.url_filter import declared_links, judge_urls
 
@@ -23,7 +24,8 @@ def own_rule(url):
 
 def address(url):
     host, path = parts(url)
-    return host + path.removesuffix("/")
+    query = re.match(r"(?s).*?://[^?#]*(\?[^#]*)?", url or "")
+    return host + path.removesuffix("/") + ((query and query[1]) or "")
 
 
 def plain(pages, links):
@@ -78,12 +80,24 @@ def test_blocks_travel_over_redirects_unless_one_address_is_allowed(spark):
     check(spark, [], chain)
 
 
+def test_a_query_belongs_to_the_address(spark):
+    pages = [(1, "http://s.org/go?id=1"), (2, "http://s.org/go?id=2"), (3, "https://s.org/go/?id=1#top")]
+    verdicts = check(spark, pages, [("http://s.org/go?id=1", "http://b.net/x/1")])
+    assert verdicts == {1: "block", 2: "allow", 3: "block"}
+
+
 def test_links_that_pages_declare(spark):
+    page = "http://h.org/a/b?q=1#f"
+    hrefs = ["https://c.org/a", "/r", "//o.org/p?x=1&amp;y=2", "n", "../up/./n#z", "../../../top", "?id=2", "..", "#part"]
+    tag = '<LINK href="{}" rel="canonical"><link rel=stylesheet href="https://c.org/s">'
     pages = [
-        ("u1", '<LINK href="https://c.org/a" rel="canonical"><link rel=stylesheet href="https://c.org/s">'),
-        ("u2", "<meta http-equiv='refresh' content='0; url=http://d.org/b'>"),
-        ("u3", '<link rel="canonical" href="/relative">'),
-        ("u4", None),
+        (page, "".join(map(tag.format, [*hrefs, "mailto:someone", "a/http://c.org"]))),
+        ("http://d.org", "<meta http-equiv='refresh' content='0; url=b'><meta http-equiv=refresh content='5; url=http://d.org/c'>"),
+        ("no address", tag.format("/x")),
+        (None, tag.format("http://e.org/")),
+        ("http://e.org", None),
     ]
     found = declared_links(spark.createDataFrame(pages, "url string, html string")).collect()
-    assert sorted(map(tuple, found)) == [("u1", "https://c.org/a"), ("u2", "http://d.org/b")]
+    want = [(page, urljoin(page, href.replace("&amp;", "&"))) for href in hrefs]
+    want.append((page, "http://h.org/a/a/http://c.org"))  # urljoin would lose the empty step
+    assert sorted(map(tuple, found)) == sorted([*want, ("http://d.org", "http://d.org/b"), ("http://d.org", "http://d.org/c")])
