@@ -27,10 +27,14 @@ from pyspark.sql import functions as F
 from amrlake.llm.tables import broadcast_if_small, stored
 
 UNKNOWN = "und"
-# Letters; longer runs are scored in chunks.
-WORD = re.compile(r"[^\W\d_]{1,32}")
+WORD = re.compile(r"[^\W\d_]+")
 WORD_START = "▁"
-MAX_PIECE = 12
+# Only pieces of letters can be part of a word.
+WORD_PIECE = re.compile(f"{WORD_START}?[^\\W\\d_]*")
+# Longer words are rare, except in scripts without spaces; they are scored one by one.
+LONG_WORD = 32
+# Letters of a long word whose pieces are looked up at once.
+LONG_WORD_BLOCK = 10_000
 # Probability of a character that is no piece of the vocabulary.
 RARE_CHARACTER = 1e-7
 # Added to each expected count, so that no piece is impossible in any language.
@@ -44,15 +48,15 @@ REMEMBERED_WORDS = 200_000
 
 
 def read_pieces(vocabulary: str) -> list[str]:
-    """Lower-case text pieces of a SentencePiece model file."""
+    """Lower-case pieces of a SentencePiece model file that words can hold."""
     model = sentencepiece.SentencePieceProcessor(model_file=vocabulary)
     ids = range(model.get_piece_size())
     names = (model.id_to_piece(i) for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)))
-    return sorted({name for name in names if name == name.lower() and len(name) <= MAX_PIECE})
+    return sorted({name for name in names if name == name.lower() and WORD_PIECE.fullmatch(name)})
 
 
 def words_of(text: str) -> list[str]:
-    """Runs of letters in lower case, cut into chunks of bounded length."""
+    """Runs of letters in lower case."""
     return WORD.findall(text.lower())
 
 
@@ -70,6 +74,7 @@ class Vocabulary:
             for character in piece:
                 hashes[at : at + 1] = _extended(hashes[at : at + 1], np.uint64(ord(character)))
         self.size = len(pieces)
+        self.longest = max(map(len, pieces), default=1)
         self.order = np.argsort(hashes)
         self.hashes = hashes[self.order]
         # Most parts of words are no pieces; their first bits usually tell.
@@ -99,7 +104,7 @@ class Vocabulary:
             spans = []
             for start in range(length):
                 hashes = np.zeros(len(members), np.uint64)
-                for end in range(start + 1, min(length, start + MAX_PIECE) + 1):
+                for end in range(start + 1, min(length, start + self.longest) + 1):
                     hashes = _extended(hashes, characters[end - 1])
                     rows, ids = self.find(hashes)
                     if end == start + 1:
@@ -123,6 +128,45 @@ def log_likelihoods(words: list[str], vocabulary: Vocabulary, probabilities: np.
     return result
 
 
+def long_word_log_likelihood(word: str, vocabulary: Vocabulary, probabilities: np.ndarray) -> np.ndarray:
+    """Log-likelihood of one word of any length in each language.
+
+    Blocks of letters hand their last forward values on, so that pieces across a border
+    count. The values are scaled on the way, as those of a long word are too small for a float.
+    """
+    characters = np.frombuffer((WORD_START + word).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    reach, logs = vocabulary.longest + 1, np.zeros(probabilities.shape[1])
+    carried = np.zeros((reach, len(logs)))
+    carried[0] = 1
+    for first in range(0, len(characters), LONG_WORD_BLOCK):
+        part = characters[first : first + LONG_WORD_BLOCK + vocabulary.longest - 1]
+        size = min(LONG_WORD_BLOCK, len(characters) - first)
+        hashes, found = np.zeros(size, np.uint64), []
+        for length in range(1, min(vocabulary.longest, len(part)) + 1):
+            starts = min(size, len(part) - length + 1)
+            hashes = _extended(hashes[:starts], part[length - 1 : length - 1 + starts])
+            rows, ids = vocabulary.find(hashes)
+            if length == 1:
+                single = np.full(size, vocabulary.size)
+                single[rows] = ids
+                rows, ids = np.arange(size), single
+            found.append((rows, np.full(len(rows), length), ids))
+        starts, lengths, ids = map(np.concatenate, zip(*found, strict=True))
+        order = np.argsort(starts, kind="stable")
+        ends, chances = (starts + lengths)[order], probabilities[ids[order]]
+        bounds = np.searchsorted(starts[order], np.arange(size + 1))
+        reached = np.concatenate([carried, np.zeros((size, len(logs)))])
+        for start in range(size):
+            if start % 16 == 0:
+                peak = reached[start : start + reach].max(0)
+                reached[start : start + reach] /= peak
+                logs += np.log(peak)
+            pieces = slice(bounds[start], bounds[start + 1])
+            reached[ends[pieces]] += reached[start] * chances[pieces]
+        carried = reached[size:]
+    return logs + np.log(carried[0])
+
+
 def fit_pieces(counts: Counter, vocabulary: Vocabulary) -> np.ndarray:
     """Piece probabilities under which the counted words are most likely."""
     words = list(counts)
@@ -162,6 +206,8 @@ class LanguageModel:
         ``remembered`` maps words to rows of ``scores``; both are filled and used again.
         """
         found = [words_of(text) if text and any(map(str.isalpha, text)) else [] for text in texts]
+        long = [[word for word in words if len(word) > LONG_WORD] for words in found]
+        found = [[word for word in words if len(word) <= LONG_WORD] if some else words for words, some in zip(found, long, strict=True)]
         if len(remembered) > REMEMBERED_WORDS:
             remembered.clear()
         new = list(set(chain.from_iterable(found)) - remembered.keys())
@@ -170,11 +216,13 @@ class LanguageModel:
             scores.resize((rows.stop * 5 // 4, len(self.languages)), refcheck=False)
         scores[rows.start : rows.stop] = log_likelihoods(new, self.vocabulary, self.probabilities)
         remembered.update(zip(new, rows, strict=True))
-        for words in found:
-            if not words or not self.languages:
+        for words, long_words in zip(found, long, strict=True):
+            if not (words or long_words) or not self.languages:
                 yield UNKNOWN, 0.0
                 continue
             total = scores[np.fromiter(map(remembered.__getitem__, words), np.int64, len(words))].sum(0)
+            for word in long_words:
+                total += long_word_log_likelihood(word, self.vocabulary, self.probabilities)
             best = int(total.argmax())
             yield self.languages[best], float(1 / np.exp(total - total[best]).sum())
 
@@ -183,13 +231,15 @@ def train(labelled: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col
     """Fit a model on labelled texts, one task a language.
 
     At most ``TRAINING_DOCUMENTS`` documents of each language are used, chosen by a
-    hash of their id. Rows without a language are ignored. Languages whose texts
+    hash of their id. Words of more than ``LONG_WORD`` letters are learned from in parts of
+    that length, as if they were words. Rows without a language are ignored. Languages whose texts
     hold no letter, and an empty table, give no language.
     """
     pieces = Vocabulary(read_pieces(vocabulary))
 
     def fit(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        counts = Counter(chain.from_iterable(map(words_of, group["text"].dropna())))
+        words = chain.from_iterable(map(words_of, group["text"].dropna()))
+        counts = Counter(word[at : at + LONG_WORD] for word in words for at in range(0, len(word), LONG_WORD))
         fitted = [fit_pieces(counts, pieces).tobytes()] if counts else []
         return pd.DataFrame({"lang": [key[0]] * len(fitted), "probabilities": fitted})
 

@@ -35,6 +35,22 @@ def test_likelihood_sums_all_segmentations():
     assert np.isfinite(li.log_likelihoods(["xyz"], li.Vocabulary(PIECES), table)).all()
 
 
+def test_long_words_are_scored_whole(monkeypatch):
+    table = np.random.default_rng(1).random((len(PIECES), 3)) / 4
+    table = np.vstack([table, [li.RARE_CHARACTER] * 3])
+    pieces, rng = li.Vocabulary(PIECES), np.random.default_rng(2)
+    for block in (1, 2, 7, 10_000):
+        monkeypatch.setattr(li, "LONG_WORD_BLOCK", block)
+        for length in (1, 2, 3, 20, 40):
+            word = "".join(rng.choice(list("aabbx"), length))
+            whole = li.log_likelihoods([word], pieces, table)[0]
+            assert np.allclose(li.long_word_log_likelihood(word, pieces, table), whole)
+    assert np.isfinite(li.long_word_log_likelihood("abx" * 5000, pieces, table)).all()
+    model = li.LanguageModel(["u", "v", "w"], pieces, table)
+    (found, _), = model.predict(["ab" * 300], {}, np.empty((0, 3)))
+    assert found == "uvw"[li.long_word_log_likelihood("ab" * 300, pieces, table).argmax()]
+
+
 def test_fit_never_lowers_the_likelihood(monkeypatch):
     pieces = li.Vocabulary(PIECES)
     counts = Counter({"ab": 5, "abab": 3, "b": 1})
