@@ -292,7 +292,7 @@ DUPLICATE_FILES_BY_CONTENT_SQL = f"""
 WITH files AS (
   SELECT file_path, count(*) AS lines,
          string_agg(line_no::VARCHAR || chr(31) || value, chr(30) ORDER BY line_no, value) AS content
-  FROM ({_union([f"SELECT file_path, line_no, value FROM {t}" for t in LINE_TABLES])})
+  FROM ({_union([f"SELECT DISTINCT file_path, line_no, value FROM {t}" for t in LINE_TABLES])})
   GROUP BY file_path)
 SELECT file_path, lines, count(*) OVER (PARTITION BY lines, content) AS copies,
        min(file_path) OVER (PARTITION BY lines, content) AS first_path

@@ -257,18 +257,18 @@ def repaired_country_names(spark: SparkSession, source_dir: str) -> DataFrame:
 def duplicate_files_by_content(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landed files whose lines are exactly those of another file under a different path.
 
-    Each file gets a fingerprint from its line count and two independent
-    64-bit hashes of its numbered lines, summed exactly; files are grouped by
-    fingerprint with one partial aggregation, never by comparing pairs.
+    Each file gets a fingerprint from its line count and two 64-bit hashes of its
+    numbered lines, summed exactly; files are grouped by fingerprint, never by
+    comparing pairs. A line stored twice counts once.
     """
     frames = []
     for table in LINE_TABLES:
-        lines = read_lines(spark, source_dir, table)
+        lines = read_lines(spark, source_dir, table).dropDuplicates(["file_path", "line_no"])
         frames.append(
             lines.groupBy("file_path").agg(
                 F.count(F.lit(1)).alias("lines"),
                 F.sum(F.xxhash64("line_no", "value").cast("decimal(38,0)")).alias("_h1"),
-                F.sum(F.hash("value", "line_no").cast("decimal(38,0)")).alias("_h2"),
+                F.sum(F.xxhash64(F.lit(1), "value", "line_no").cast("decimal(38,0)")).alias("_h2"),
             )
         )
     files = _union(frames)

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from amrlake.plans.layouts import COUNTRY_COVERAGE
 from amrlake.plans.silver import SILVER_COLUMNS, country_coverage_rows
 from amrlake.sources.landing import ARRIVAL_SCHEMA, file_name, read_lines, stream_table
-from amrlake.sources.storage import job_root
+from amrlake.sources.storage import job_root, write_and_publish
 from amrlake.streaming.batches import BatchOutputs
 
+DELIVERY_SCHEMA = "arrival_id bigint, file_path string, landed_at timestamp"
 COVERAGE_SCHEMA = (
     "file_path string, delivery struct<landed_at: timestamp, arrival_id: bigint>, year int, specimen string, "
     "infection_type string, country string, bcis_per_million double, isolates bigint, "
@@ -69,8 +70,20 @@ def current_coverage(outputs: BatchOutputs) -> DataFrame:
     )
 
 
+def late_coverage(outputs: BatchOutputs, lines: DataFrame) -> DataFrame:
+    """Rows of files that had no rows yet when their deliveries were applied, but have some now."""
+    delivered = outputs.read("applied_deliveries", DELIVERY_SCHEMA).where(is_coverage_file(F.col("file_path")))
+    merged = outputs.read("coverage_rows", COVERAGE_SCHEMA).select("file_path").distinct()
+    waiting = delivered.select("file_path").distinct().join(merged, "file_path", "left_anti")
+    rows = country_coverage_rows(lines.join(waiting, "file_path", "left_semi"))
+    return rows.select(*SILVER_COLUMNS["coverage_maps"])
+
+
 def upsert_silver_by_file(spark: SparkSession, source_dir: str, rebuild: bool = False) -> DataFrame:
-    """Merge every logged delivery of a coverage file into Silver, replacing earlier rows."""
+    """Merge every logged delivery of a coverage file into Silver, replacing earlier rows.
+
+    The result becomes the current Silver table. A file may be logged before its lines land.
+    """
     root = job_root(spark, "merge", source_dir, rebuild)
     outputs = BatchOutputs(spark, f"{root}/coverage")
     lines = read_lines(spark, source_dir, "coverage_lines")
@@ -82,4 +95,5 @@ def upsert_silver_by_file(spark: SparkSession, source_dir: str, rebuild: bool =
         .start()
     )
     query.awaitTermination()
-    return current_coverage(outputs)
+    coverage = current_coverage(outputs).unionByName(late_coverage(outputs, lines))
+    return write_and_publish(spark, coverage, "silver", "coverage_maps")

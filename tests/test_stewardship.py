@@ -1,4 +1,4 @@
-"""History, manifest and announcements on hand-made rows and over several runs."""
+"""History, manifest, announcements, merges and copies on hand-made rows and over several runs."""
 
 from __future__ import annotations
 
@@ -7,9 +7,12 @@ import hashlib
 
 from amrlake.plans.corrections import revisions
 from amrlake.plans.seal import file_digests, manifest_changes
-from amrlake.plans.silver import STATS_COLUMNS
-from amrlake.sources.landing import ARRIVAL_SCHEMA
+from amrlake.plans.quality import duplicate_files_by_content
+from amrlake.plans.silver import STATS_COLUMNS, clean_country_coverage
+from amrlake.sources.landing import ARRIVAL_SCHEMA, LINE_SCHEMA, LINE_TABLES
+from amrlake.sources.storage import current_path
 from amrlake.streaming.completeness import announce_complete_years, announcements, completeness_outputs
+from amrlake.streaming.file_merge import upsert_silver_by_file
 from pyspark.sql import functions as F
 
 
@@ -76,3 +79,25 @@ def test_a_year_is_announced_once_by_the_run_that_completes_it(spark, scratch):
     (state,) = land((names[5], 6), (names[1], 8))
     assert (state["complete_at"], len(told())) == (day(6), 1)
     assert announce_complete_years(spark, scratch).count() == 1
+
+
+def test_a_copy_is_found_if_one_of_the_files_is_stored_twice(spark, scratch):
+    lines = [("r/a", 1, "x"), ("r/a", 2, "y"), ("r/a", 2, "y"), ("r/b", 2, "y"), ("r/b", 1, "x"), ("r/c", 1, "y"), ("r/c", 2, "x")]
+    for table in LINE_TABLES:
+        rows = lines if table == "signal_lines" else []
+        spark.createDataFrame(rows, LINE_SCHEMA).write.parquet(f"{scratch}/{table}.parquet")
+    found = duplicate_files_by_content(spark, scratch).collect()
+    assert sorted(map(tuple, found)) == [("r/a", 2, 2, "r/a"), ("r/b", 2, 2, "r/a")]
+
+
+def test_lines_that_land_after_their_log_entry_are_merged(spark, small_dir, scratch):
+    whole = spark.read.parquet(f"{small_dir}/coverage_lines.parquet")
+    paths = [r[0] for r in whole.select("file_path").distinct().orderBy("file_path").take(2)]
+    entries = [(i, path, day(1 + i), None) for i, path in enumerate(paths)]
+    spark.createDataFrame(entries, ARRIVAL_SCHEMA).write.parquet(f"{scratch}/file_arrivals.parquet")
+    for path in paths:
+        whole.where(F.col("file_path") == path).write.mode("append").parquet(f"{scratch}/coverage_lines.parquet")
+        merged = upsert_silver_by_file(spark, scratch)
+        wanted = clean_country_coverage(spark, scratch)
+        assert merged.count() == wanted.count() > 0 and merged.exceptAll(wanted).count() == 0
+    assert spark.read.parquet(current_path(spark, "silver", "coverage_maps")).count() == wanted.count()
