@@ -17,7 +17,8 @@ from amrlake.llm.packing import pack_documents
 from amrlake.llm.simhash import near_duplicates
 from amrlake.llm.tables import broadcast_if_small, stored
 
-# Documents whose best language is less likely than this are in no language we know.
+# Documents whose best language is less likely than this are in no clear language. A text in a
+# language that no document is labelled with is taken for the nearest one that is.
 LEAST_SCORE = 0.5
 
 
@@ -28,7 +29,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take lines that several documents share out of all but one of them."""
+    """Take lines that several documents share out of all but one of them.
+
+    Every document stays, an exact copy of another one as an empty text.
+    """
     return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
@@ -50,7 +54,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """Drop documents that hold a benchmark passage, with all rows that share their id."""
     found = contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
     hit = stored(found.where("n_hit > 0").select(F.col("doc_id").alias("hit_id")).distinct(), "contaminated")
-    return docs.join(broadcast_if_small(hit), F.col("doc_id").eqNullSafe(F.col("hit_id")), "left_anti")
+    hit = broadcast_if_small(hit)
+    return docs.join(hit, docs["doc_id"].eqNullSafe(hit["hit_id"]), "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
