@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from array import array
 from collections import Counter
 from collections.abc import Iterator
@@ -30,6 +29,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -46,47 +46,60 @@ STEP_SEQUENCES = 256
 # How the byte-level vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
-WIDE_SPACE = re.compile(r" \s| $")
-WORD_SPACE = re.compile(r" (?=\S)")
-# Words that a Python worker remembers the ids of, and the longest of them.
-REMEMBERED_WORDS = 400_000
-REMEMBERED_LENGTH = 40
+# Texts that are not the same as their words between single spaces: white space behind a space, or a special token.
+UNEVEN = r" [\s\v\x{85}\p{Z}]| $|<\|"
+# Texts that are encoded together.
+TEXTS_AT_ONCE = 2000
 
 
-class Encoder(dict):
-    """Token ids, as little-endian 32-bit integers, of words that follow a space.
+class Encoder:
+    """Token ids, as little-endian 32-bit integers, of many texts at once.
 
     The split pattern always starts a new part at a space before a word, so a text's
-    ids are those of its words one after the other, and a word is encoded once.
+    ids are those of its words one after the other, and a word that several texts
+    share is encoded once.
     """
 
     def __init__(self, ranks: bytes):
-        super().__init__()
         table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
         self.encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=table, special_tokens=SPECIAL)
+        self.starts_word = np.zeros(max(*table.values(), *SPECIAL.values()) + 1, bool)
+        self.starts_word[[rank for token, rank in table.items() if token.startswith(b" ")]] = True
 
     def ids(self, text: str) -> bytes:
-        """Ids of a text without special tokens."""
-        return array("I", self.encoding.encode_ordinary(text)).tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.ids(f" {word}")
-        if len(word) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        if "<|" in text:
-            return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
-        first, *words = WORD_SPACE.split(text) if WIDE_SPACE.search(text) else text.split(" ")
-        return self.ids(first) + b"".join(map(self.__getitem__, words))
+        """Ids of one text, special tokens included."""
+        return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
+
+    def words(self, words: pa.Array) -> pa.Array:
+        """Ids of words that hold no space, each as if behind one."""
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")[0].as_py()
+        ids = self.encoding.encode_to_numpy(f" {joined}", disallowed_special=())
+        bounds = 4 * np.append(np.flatnonzero(self.starts_word[ids]), len(ids))
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(ids.astype("<u4"))]
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """Ids of each text; a NULL text has none."""
+        texts = pc.fill_null(texts, "")
+        uneven = pc.match_substring_regex(texts, UNEVEN)
+        split = pc.split_pattern(pc.if_else(uneven, "", texts), " ")
+        starts = split.offsets.to_numpy()
+        behind_space = np.ones(len(split.values), bool)
+        behind_space[starts[:-1]] = False
+        coded = split.values.filter(pa.array(behind_space)).dictionary_encode()
+        ids = self.words(coded.dictionary).take(coded.indices)
+        bounds = np.append(0, np.cumsum(pc.binary_length(ids).to_numpy()))[starts - np.arange(len(starts))]
+        joined = memoryview(ids.buffers()[2] or b"")
+        for at, first in enumerate(split.values.take(pa.array(starts[:-1]))):
+            if uneven[at].as_py():
+                yield self.ids(texts[at].as_py())
+            else:
+                yield self.ids(first.as_py()) + joined[bounds[at] : bounds[at + 1]]
 
 
 @lru_cache(maxsize=1)
 def encoder_of(ranks: bytes) -> Encoder:
-    """The encoder of a rank file; a Python worker keeps it, and the words it knows, for its next tasks."""
+    """The encoder of a rank file; a Python worker keeps it for its next tasks."""
     return Encoder(ranks)
 
 
@@ -107,11 +120,11 @@ def token_pieces(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_
         end = array("I", [END_ID]).tobytes()
         task, given = TaskContext.get().partitionId(), Counter()
         for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
+            for at in range(0, whole.num_rows, TEXTS_AT_ONCE):
+                batch = whole.slice(at, TEXTS_AT_ONCE)
                 rows, starts, pieces, totals, numbers = [], [], [], [], []
-                for row, text in enumerate(batch.column(1)):
-                    ids = encoder.encode(text.as_py() or "") + end
+                for row, ids in enumerate(encoder.encode(batch.column(1))):
+                    ids += end
                     for start in range(0, len(ids), size):
                         piece = ids[start : start + size]
                         rows.append(row)

@@ -8,6 +8,7 @@ import zlib
 from array import array
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -27,8 +28,10 @@ def test_ids_are_those_of_the_tokenizer(tokenizer):
     parts = ["a", "The", "é", " ", "  ", "\n", "\t", " ", "\x1c", " ", "'s", "'", "12", "...", "日本", "🙂", "\r\n", "don't"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(3000)]
     texts += ["a <|endoftext|> b", "x" * 5000, " ", "  ", "   a   "]
-    for text in texts:
-        assert array("I", encoder.encode(text)).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+    for text, ids in zip(texts, encoder.encode(pa.array(texts)), strict=True):
+        assert array("I", ids).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+    assert list(encoder.encode(pa.array(["a b", None, "c"]).slice(1))) == [b"", encoder.ids("c")]
+    assert list(encoder.encode(pa.array([], pa.string()))) == []
 
 
 def test_plan_uses_every_piece_once():
