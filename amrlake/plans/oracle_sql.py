@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from amrlake.plans.analysis_sql import ANALYSIS_SQL
 from amrlake.plans.audit_sql import AUDIT_SQL
+from amrlake.plans.distributions_sql import DISTRIBUTIONS_SQL
 from amrlake.plans.reports_sql import REPORTS_SQL
 from amrlake.plans.silver_sql import SILVER_SQL
 from amrlake.plans.star_sql import STAR_SQL
@@ -25,4 +26,5 @@ ORACLE_SQL = {
     **AUDIT_SQL,
     **ANALYSIS_SQL,
     **STEWARDSHIP_SQL,
+    **DISTRIBUTIONS_SQL,
 }

@@ -6,12 +6,12 @@ import os
 
 import pytest
 
-from amrlake.plans import corrections, landing_log, quality, refresh, reports, seal, silver, star, stewardship, trends
+from amrlake.plans import corrections, distributions, landing_log, quality, refresh, reports, seal, silver, star, stewardship, trends
 from amrlake.plans.oracle_sql import ORACLE_SQL
 from amrlake.streaming import completeness, file_merge, ingest
 from compare import assert_same_rows
 
-MODULES = (reports, corrections, trends, stewardship, seal, quality, landing_log, refresh, completeness, file_merge, ingest)
+MODULES = (reports, corrections, distributions, trends, stewardship, seal, quality, landing_log, refresh, completeness, file_merge, ingest)
 
 QUERIES = {
     "clean_country_coverage": silver.clean_country_coverage,
@@ -61,6 +61,7 @@ ODD_CASES = [
     "file_inventory",
     "overlapping_exports",
     "arrivals_by_day",
+    "pooled_resistance_distribution",
 ]
 
 
