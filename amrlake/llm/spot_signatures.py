@@ -10,15 +10,18 @@ so pairs of different size are told apart without looking at their members.
 
 from __future__ import annotations
 
+import math
 import re
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from amrlake.llm.tables import stored
+
 # Common words of English, German, French and Spanish that open a chain.
 ANCHORS = frozenset(
     """
@@ -31,6 +34,9 @@ ANCHORS = frozenset(
 CHAIN_WORDS = 3
 # A word with no anchor among so many words before and behind it opens a chain, too.
 QUIET_WORDS = 10
+LEAST_LIKENESS = 0.8
+# Keeps products of sizes and likenesses from being rounded over a whole number.
+ROUNDING = 1e-9
 WORD = re.compile(r"[^\W_]+")
 
 
@@ -98,3 +104,57 @@ def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
         return pa.array((1.0 if x == y else similarity(_read(x), _read(y), least) for x, y in pairs), pa.float64())
 
     return compare(a, b)
+
+
+def signature_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Return (id, set_id, fingerprint): each document's signature set, named by the smallest id that has it.
+
+    Documents without an id are left out, repeated rows come once. All texts without
+    words share one set, the empty one.
+    """
+    chosen = docs.where(F.col(id_col).isNotNull())
+    signed = stored(chosen.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col)).alias("fingerprint")), "signed")
+    named = signed.groupBy("fingerprint").agg(F.min("id").alias("set_id"))
+    return signed.join(named, "fingerprint").select("id", "set_id", "fingerprint").distinct()
+
+
+def similar_sets(sets: DataFrame, least: float = LEAST_LIKENESS) -> DataFrame:
+    """Return (set_id, other_id, likeness) for all pairs of different sets that are at least so alike.
+
+    ``sets`` holds what ``signature_sets`` returns, as a written table. Copies cost nothing
+    here, as they share a set. ``set_id`` is the smaller id, and ``least`` lies above 0 and below 1.
+
+    Sets are partitioned by size, so wide that similar ones are in the same or in
+    neighbouring partitions. Of a set, only its rarest signatures are looked up: two sets
+    that are similar enough can't differ in all of them. Pairs found so are compared.
+    """
+    whole = sets.where("id = set_id AND fingerprint <> ''").select("set_id", "fingerprint")
+    size = F.length("fingerprint") / 8
+    members = F.expr("transform(sequence(1, length(fingerprint), 8), at -> substring(fingerprint, at, 8))")
+    spread = whole.select("set_id", size.cast("int").alias("size"), F.explode(members).alias("signature"))
+    uses = spread.groupBy("signature").agg(F.count("*").alias("uses"))
+    rarest = Window.partitionBy("set_id").orderBy("uses", "signature")
+    # A signature of one set only links nothing, but counts as one of the rarest.
+    looked_up = (
+        spread.join(uses, "signature")
+        .withColumn("nth", F.row_number().over(rarest))
+        .where((F.col("nth") <= F.col("size") - F.ceil(least * F.col("size") - ROUNDING) + 1) & (F.col("uses") > 1))
+        .withColumn("part", F.floor(F.log("size") / (-math.log(least) * (1 + ROUNDING))))
+    )
+    looked_up = stored(looked_up.select("set_id", "size", "signature", "part"), "rarest_signatures")
+    smaller = looked_up.select(
+        F.col("set_id").alias("a"),
+        F.col("size").alias("a_size"),
+        F.col("part").alias("a_part"),
+        "signature",
+        F.explode(F.array("part", F.col("part") + 1)).alias("part"),
+    )
+    larger = looked_up.withColumnsRenamed({"set_id": "b", "size": "b_size"})
+    once = (F.col("a_part") < F.col("part")) | (F.col("a") < F.col("b"))
+    fits = F.least("a_size", "b_size") >= least * F.greatest("a_size", "b_size") - ROUNDING
+    pairs = smaller.join(larger, ["signature", "part"]).where(once & fits)
+    pairs = pairs.select(F.least("a", "b").alias("set_id"), F.greatest("a", "b").alias("other_id")).distinct()
+    other = whole.select(F.col("set_id").alias("other_id"), F.col("fingerprint").alias("other"))
+    compared = pairs.join(whole, "set_id").join(other, "other_id")
+    alike = compared.select("set_id", "other_id", likeness(F.col("fingerprint"), F.col("other"), least).alias("likeness"))
+    return alike.where("likeness > 0")

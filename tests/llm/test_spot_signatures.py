@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from amrlake.llm.spot_signatures import fingerprint, likeness, signatures, similarity
+from amrlake.llm.spot_signatures import fingerprint, likeness, signature_sets, signatures, similar_sets, similarity
+from amrlake.llm.tables import stored
 
 
 def test_chains_follow_common_words():
@@ -44,3 +46,29 @@ def test_columns(spark):
     assert [r["share"] for r in got] == [1, 1, 0, 1, 0]
     assert got[1]["a"] == "" and got[3]["a"] == got[4]["a"]
     assert signed.limit(0).collect() == []
+
+
+@pytest.mark.parametrize("least", [0.5, 0.8])
+def test_join_finds_the_pairs_of_a_search_by_force(spark, least):
+    rng = random.Random(3)
+    texts = []
+    for _ in range(25):
+        words = [f"w{rng.randrange(300)}" for _ in range(rng.randrange(1, 90))]
+        for _ in range(rng.randrange(1, 7)):
+            texts.append("the " + " the ".join(words))
+            words = words[: rng.randrange(len(words) - len(words) // 6, len(words) + 1)] + [f"w{rng.randrange(300)}"]
+    # Sets of 4 and 5 signatures are exactly 0.8 alike.
+    texts += ["the a1 the b1 the c1 the d1", "the a1 the b1 the c1 the d1 the e1", None, "", "?!", texts[0], texts[0]]
+    rows = [*enumerate(texts), (3, texts[3]), (None, texts[4])]
+    docs = spark.createDataFrame([(i, text, "x") for i, text in rows], "doc_id long, text string, signature string")
+    sets = stored(signature_sets(docs), "sets")
+    signed = [signatures(text) for text in texts]
+    first = {}
+    for i, found in enumerate(signed):
+        first.setdefault(found.tobytes(), i)
+    assert sorted((r["id"], r["set_id"]) for r in sets.collect()) == [(i, first[s.tobytes()]) for i, s in enumerate(signed)]
+    ids = [i for i in first.values() if len(signed[i])]
+    want = {(i, j): share for i in ids for j in ids if i < j and (share := similarity(signed[i], signed[j], least))}
+    found = similar_sets(sets, least).collect()
+    assert len(found) == len(want) > 20 and {(r["set_id"], r["other_id"]): r["likeness"] for r in found} == want
+    assert similar_sets(sets.limit(0), least).count() == 0
