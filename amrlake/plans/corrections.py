@@ -14,12 +14,19 @@ from amrlake.sources.storage import new_run_root, overwrite_table, publish_table
 
 
 GRAIN = ["network", "year", "specimen", "pathogen", "antibiotic"]
+# Parts that rows are dealt to. Spark writes up to 200 parts without holding their rows in memory.
+PARTS = 200
 
 
 def with_age(rows: DataFrame) -> DataFrame:
-    """Add each row's network, and its ``age``: the greatest one of a grain is its newest line."""
+    """Add each row's network, and its ``age``: the greatest one of a grain is its newest line.
+
+    Rows are dealt out evenly. Grouping them by grain sorts a task's rows, which would
+    otherwise be all lines of a large stored file.
+    """
     name_year = name_year_after_last_underscore(file_name(F.col("file_path"))).alias("name_year")
-    return rows.withColumn("network", path_folder(F.col("file_path"), 3)).withColumn(
+    dealt = rows.hint("rebalance", PARTS, "file_path", "line_no")
+    return dealt.withColumn("network", path_folder(F.col("file_path"), 3)).withColumn(
         "age", F.struct(name_year, "file_path", "line_no")
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime
 import hashlib
 
-from amrlake.plans.corrections import revisions
+from amrlake.plans.corrections import revisions, with_age
 from amrlake.plans.seal import file_digests, manifest_changes
 from amrlake.plans.quality import duplicate_files_by_content
 from amrlake.plans.silver import STATS_COLUMNS, clean_country_coverage
@@ -39,6 +39,20 @@ def test_older_or_equal_exports_begin_no_version(spark):
     assert [(r["valid_from"], r["valid_to"]) for r in found] == [(day(1), day(4)), (day(4), day(5)), (day(5), None)]
 
 
+def test_lines_of_one_large_file_are_dealt_to_several_tasks(spark):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    lines = [("raw/System_Layer/Net/a_2021.csv", line) for line in range(20_000)]
+    rows = spark.createDataFrame(lines, "file_path string, line_no long").coalesce(1)
+    before = spark.conf.get(size)
+    spark.conf.set(size, "1k")
+    try:
+        shares = [r["count"] for r in with_age(rows).select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    finally:
+        spark.conf.set(size, before)
+    assert sum(shares) == 20_000
+    assert max(shares) < 10_000
+
+
 def test_digests_cover_every_line_in_order(spark):
     lines = [("t", "a", n, f"línea {n} ") for n in range(3000)] + [("t", "b", 1, ""), ("u", "a", 7, "x")]
     schema = "source_table string, file_path string, line_no long, value string"
